@@ -76,6 +76,7 @@ NAVERMAP = Profile(
 )
 
 PROFILES = {p.source: p for p in (DININGCODE, KAKAOMAP, NAVERMAP)}
+REVIEW_SOURCES_ORDER = ("diningcode", "kakaomap", "navermap")
 
 CAPTURE_COLUMNS = ["snapshot_id", "source", "place_id", "snapshot_seq"]
 
@@ -88,11 +89,23 @@ def captures(spark: SparkSession, tables_dir: str, sources, extra_columns=()) ->
     )
 
 
-def raw_items(spark: SparkSession, tables_dir: str, source: str, extra_columns=()) -> DataFrame:
+def last_captures(pages: DataFrame) -> DataFrame:
+    """Keep each place's capture with the largest snapshot_seq.  The choice is
+    made on narrow columns (html pruned away), then applied with a semi join;
+    shipping the chosen pages is far cheaper than parsing every capture."""
+    last = pages.groupBy("source", "place_id").agg(F.max("snapshot_seq").alias("snapshot_seq"))
+    return pages.join(last, ["source", "place_id", "snapshot_seq"], "left_semi")
+
+
+def raw_items(
+    spark: SparkSession, tables_dir: str, source: str, extra_columns=(), last_capture_only: bool = False
+) -> DataFrame:
     """Extracted items of one source, one row per (snapshot_id, item_pos),
     re-delivered copies removed.  Pages without items keep one row with a
     null ``item_pos``."""
     pages = captures(spark, tables_dir, [source], extra_columns)
+    if last_capture_only:
+        pages = last_captures(pages)
     return extract_items(pages, PROFILES[source]).dropDuplicates(["snapshot_id", "item_pos"])
 
 
@@ -175,10 +188,16 @@ def kakaomap_items(
     return materialize(out, "kakaomap-items") if materialized else out
 
 
-def navermap_items(spark: SparkSession, tables_dir: str, extra_columns=()) -> DataFrame:
+def navermap_items(
+    spark: SparkSession, tables_dir: str, extra_columns=(), with_empty_pages: bool = False, materialized: bool = False
+) -> DataFrame:
+    """Every navermap item with rating, visit date, content and visit tags
+    as the collector reads them (empty contents kept)."""
     items = raw_items(spark, tables_dir, "navermap", extra_columns)
+    if not with_empty_pages:
+        items = items.where(F.col("item_pos").isNotNull())
     kinds = navermap_tag_kinds(F.col("tags"))
-    return items.where(F.col("item_pos").isNotNull()).select(
+    out = items.select(
         *CAPTURE_COLUMNS,
         *extra_columns,
         "n_items",
@@ -190,13 +209,15 @@ def navermap_items(spark: SparkSession, tables_dir: str, extra_columns=()) -> Da
         last_tag(kinds, "reservation").alias("reservation"),
         last_tag(kinds, "wait_time").alias("wait_time"),
     )
+    return materialize(out, "navermap-items") if materialized else out
 
 
-def diningcode_items(spark: SparkSession, tables_dir: str, extra_columns=()) -> DataFrame:
+def diningcode_items(spark: SparkSession, tables_dir: str, extra_columns=(), last_capture_only: bool = False) -> DataFrame:
     """Every diningcode item with its score text (null when absent), numeric
     rating (null when absent or unreadable), date (null when absent) and
-    content ('' when absent)."""
-    items = raw_items(spark, tables_dir, "diningcode", extra_columns)
+    content ('' when absent).  ``last_capture_only`` keeps only each place's
+    final capture, chosen on the narrow columns before any page is parsed."""
+    items = raw_items(spark, tables_dir, "diningcode", extra_columns, last_capture_only)
     return items.where(F.col("item_pos").isNotNull()).select(
         *CAPTURE_COLUMNS,
         *extra_columns,
