@@ -97,18 +97,6 @@ def last_captures(pages: DataFrame) -> DataFrame:
     return pages.join(last, ["source", "place_id", "snapshot_seq"], "left_semi")
 
 
-def raw_items(
-    spark: SparkSession, tables_dir: str, source: str, extra_columns=(), last_capture_only: bool = False
-) -> DataFrame:
-    """Extracted items of one source, one row per (snapshot_id, item_pos),
-    re-delivered copies removed.  Pages without items keep one row with a
-    null ``item_pos``."""
-    pages = captures(spark, tables_dir, [source], extra_columns)
-    if last_capture_only:
-        pages = last_captures(pages)
-    return extract_items(pages, PROFILES[source]).dropDuplicates(["snapshot_id", "item_pos"])
-
-
 # --- field rules -------------------------------------------------------------
 
 
@@ -164,20 +152,9 @@ def diningcode_rating(score_text: Column) -> Column:
 # --- cleaned item tables -----------------------------------------------------
 
 
-def kakaomap_items(
-    spark: SparkSession, tables_dir: str, extra_columns=(), with_empty_pages: bool = False, materialized: bool = False
-) -> DataFrame:
-    """Every kakaomap item: rating, date and content as the collector reads
-    them (empty contents kept), plus ``n_candidates`` hidden grade texts.
-    ``with_empty_pages`` keeps one row with null ``item_pos`` per page
-    without items, so per-capture counts keep their zeros; ``materialized``
-    writes the table once for plans that read it in several branches."""
-    items = raw_items(spark, tables_dir, "kakaomap", extra_columns)
-    if not with_empty_pages:
-        items = items.where(F.col("item_pos").isNotNull())
-    out = items.select(
-        *CAPTURE_COLUMNS,
-        *extra_columns,
+def _clean_kakaomap(items: DataFrame, keep) -> DataFrame:
+    return items.select(
+        *keep,
         "n_items",
         "item_pos",
         kakaomap_rating(F.col("grade.texts")).alias("rating"),
@@ -185,21 +162,12 @@ def kakaomap_items(
         kakaomap_content(F.col("pieces")).alias("content"),
         F.size(F.coalesce(F.col("grade.texts"), F.array())).cast("int").alias("n_candidates"),
     )
-    return materialize(out, "kakaomap-items") if materialized else out
 
 
-def navermap_items(
-    spark: SparkSession, tables_dir: str, extra_columns=(), with_empty_pages: bool = False, materialized: bool = False
-) -> DataFrame:
-    """Every navermap item with rating, visit date, content and visit tags
-    as the collector reads them (empty contents kept)."""
-    items = raw_items(spark, tables_dir, "navermap", extra_columns)
-    if not with_empty_pages:
-        items = items.where(F.col("item_pos").isNotNull())
+def _clean_navermap(items: DataFrame, keep) -> DataFrame:
     kinds = navermap_tag_kinds(F.col("tags"))
-    out = items.select(
-        *CAPTURE_COLUMNS,
-        *extra_columns,
+    return items.select(
+        *keep,
         "n_items",
         "item_pos",
         navermap_rating(F.col("rating_text")).alias("rating"),
@@ -209,18 +177,11 @@ def navermap_items(
         last_tag(kinds, "reservation").alias("reservation"),
         last_tag(kinds, "wait_time").alias("wait_time"),
     )
-    return materialize(out, "navermap-items") if materialized else out
 
 
-def diningcode_items(spark: SparkSession, tables_dir: str, extra_columns=(), last_capture_only: bool = False) -> DataFrame:
-    """Every diningcode item with its score text (null when absent), numeric
-    rating (null when absent or unreadable), date (null when absent) and
-    content ('' when absent).  ``last_capture_only`` keeps only each place's
-    final capture, chosen on the narrow columns before any page is parsed."""
-    items = raw_items(spark, tables_dir, "diningcode", extra_columns, last_capture_only)
-    return items.where(F.col("item_pos").isNotNull()).select(
-        *CAPTURE_COLUMNS,
-        *extra_columns,
+def _clean_diningcode(items: DataFrame, keep) -> DataFrame:
+    return items.select(
+        *keep,
         "n_items",
         "item_pos",
         F.col("score").alias("rating_text"),
@@ -230,6 +191,60 @@ def diningcode_items(spark: SparkSession, tables_dir: str, extra_columns=(), las
     )
 
 
+_CLEANERS = {"diningcode": _clean_diningcode, "kakaomap": _clean_kakaomap, "navermap": _clean_navermap}
+
+
+def site_items(pages: DataFrame, source: str) -> DataFrame:
+    """Extract and clean the items of ``source`` pages (any table with the
+    capture columns and ``html``): every input column but html is kept, a
+    page without items keeps one row with null ``item_pos``."""
+    keep = [c for c in pages.columns if c != "html"]
+    return _CLEANERS[source](extract_items(pages, PROFILES[source]), keep)
+
+
+def _site_table(
+    spark: SparkSession, tables_dir: str, source: str, extra_columns, with_empty_pages: bool, materialized: bool,
+    last_capture_only: bool = False,
+) -> DataFrame:
+    pages = captures(spark, tables_dir, [source], extra_columns)
+    if last_capture_only:
+        pages = last_captures(pages)
+    items = site_items(pages, source).dropDuplicates(["snapshot_id", "item_pos"])
+    if not with_empty_pages:
+        items = items.where(F.col("item_pos").isNotNull())
+    return materialize(items, f"{source}-items") if materialized else items
+
+
+def kakaomap_items(
+    spark: SparkSession, tables_dir: str, extra_columns=(), with_empty_pages: bool = False, materialized: bool = False
+) -> DataFrame:
+    """Every kakaomap item: rating, date and content as the collector reads
+    them (empty contents kept), plus ``n_candidates`` hidden grade texts.
+    ``with_empty_pages`` keeps one row with null ``item_pos`` per page
+    without items, so per-capture counts keep their zeros; ``materialized``
+    writes the table once for plans that read it in several branches."""
+    return _site_table(spark, tables_dir, "kakaomap", extra_columns, with_empty_pages, materialized)
+
+
+def navermap_items(
+    spark: SparkSession, tables_dir: str, extra_columns=(), with_empty_pages: bool = False, materialized: bool = False
+) -> DataFrame:
+    """Every navermap item with rating, visit date, content and visit tags
+    as the collector reads them (empty contents kept)."""
+    return _site_table(spark, tables_dir, "navermap", extra_columns, with_empty_pages, materialized)
+
+
+def diningcode_items(
+    spark: SparkSession, tables_dir: str, extra_columns=(), last_capture_only: bool = False,
+    with_empty_pages: bool = False, materialized: bool = False,
+) -> DataFrame:
+    """Every diningcode item with its score text (null when absent), numeric
+    rating (null when absent or unreadable), date (null when absent) and
+    content ('' when absent).  ``last_capture_only`` keeps only each place's
+    final capture, chosen on the narrow columns before any page is parsed."""
+    return _site_table(spark, tables_dir, "diningcode", extra_columns, with_empty_pages, materialized, last_capture_only)
+
+
 SITE_ITEMS = {"diningcode": diningcode_items, "kakaomap": kakaomap_items, "navermap": navermap_items}
 
 
