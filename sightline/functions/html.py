@@ -20,6 +20,7 @@ Tree rules (what a lenient browser-like reader does):
 from __future__ import annotations
 
 import re
+from html import unescape
 from html.parser import HTMLParser
 
 VOID_TAGS = frozenset(
@@ -28,22 +29,40 @@ VOID_TAGS = frozenset(
 
 
 class Element:
-    __slots__ = ("tag", "classes", "children", "parent")
+    __slots__ = ("tag", "classes", "children", "parent", "order", "doc")
 
     def __init__(self, tag: str, classes: frozenset, parent: "Element | None"):
         self.tag = tag
         self.classes = classes
         self.children: list = []  # Element or str (text node), in document order
         self.parent = parent
+        self.order = -1  # position in document order, set by parse
+        self.doc = None  # the document's element list, set by parse
 
     def iter_elements(self):
         """Descendant elements in document order (pre-order), excluding self."""
+        if self.doc is not None:
+            return self.doc[self.order + 1 : self._end() + 1]
+        out = []
         stack = list(reversed([c for c in self.children if isinstance(c, Element)]))
         while stack:
             node = stack.pop()
-            yield node
-            kids = [c for c in node.children if isinstance(c, Element)]
-            stack.extend(reversed(kids))
+            out.append(node)
+            stack.extend(reversed([c for c in node.children if isinstance(c, Element)]))
+        return out
+
+    def _end(self) -> int:
+        """Order of the last descendant (self.order when there is none)."""
+        node = self
+        while True:
+            last = None
+            for child in reversed(node.children):
+                if isinstance(child, Element):
+                    last = child
+                    break
+            if last is None:
+                return node.order
+            node = last
 
 
 class _TreeBuilder(HTMLParser):
@@ -82,17 +101,95 @@ class _TreeBuilder(HTMLParser):
 _CUT_TAG = re.compile(r"<[A-Za-z/!?][^>]*\Z")
 
 
-def parse(html: str) -> Element:
-    """Parse a page leniently and return the document node."""
+def _trim_cut_tag(html: str) -> str:
     cut = _CUT_TAG.search(html, max(0, len(html) - 4096))
-    if cut is not None:
-        html = html[: cut.start()]
+    return html[: cut.start()] if cut is not None else html
+
+
+def parse_reference(html: str) -> Element:
+    """Parse with the standard library's ``html.parser`` (slower; kept as the
+    reference that :func:`parse` is tested against)."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_trim_cut_tag(html))
     builder.close()
     return builder.root
 
 
+# One markup token: a comment, an end or start tag (attributes may hold
+# quoted '>'), or a declaration / processing instruction.  A '<' that starts
+# none of these stays text, as in html.parser.
+_TOKEN = re.compile(
+    r"<(?:!--(.*?)(?:--!?>|\Z)"
+    r"|(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|![^>]*>|\?[^>]*>)",
+    re.S,
+)
+_CLASS_ATTR = re.compile(r"""(?:^|[\s/])class\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'=<>`]+))""", re.I)
+_RAW_TEXT_TAGS = ("script", "style")
+
+
+def parse(html: str) -> Element:
+    """Parse a page leniently and return the document node.
+
+    A regex tokenizer building the same tree as :func:`parse_reference`,
+    several times faster on review pages."""
+    html = _trim_cut_tag(html)
+    root = Element("#document", frozenset(), None)
+    elements = [root]
+    root.order = 0
+    root.doc = elements
+    stack = [root]
+    pos = 0
+    n = len(html)
+    search = _TOKEN.search
+    while pos < n:
+        m = search(html, pos)
+        if m is None:
+            _text(stack[-1], html[pos:])
+            break
+        start = m.start()
+        if start > pos:
+            _text(stack[-1], html[pos:start])
+        pos = m.end()
+        _, closing, name, attrs = m.groups()
+        if name is None:
+            continue  # comment, declaration or processing instruction
+        tag = name.lower()
+        if closing:  # end tag
+            for i in range(len(stack) - 1, 0, -1):
+                if stack[i].tag == tag:
+                    del stack[i:]
+                    break
+            continue
+        classes = frozenset()
+        if attrs and "class" in attrs.lower():
+            cm = _CLASS_ATTR.search(attrs)
+            if cm is not None:
+                value = cm.group(1) if cm.group(1) is not None else cm.group(2) if cm.group(2) is not None else cm.group(3)
+                classes = frozenset(unescape(value).split())
+        parent = stack[-1]
+        node = Element(tag, classes, parent)
+        node.order = len(elements)
+        node.doc = elements
+        elements.append(node)
+        parent.children.append(node)
+        if tag in VOID_TAGS or attrs.endswith("/"):
+            continue
+        if tag in _RAW_TEXT_TAGS:
+            close = re.compile(rf"</{tag}\s*>", re.I).search(html, pos)
+            end = close.start() if close else n
+            if end > pos:
+                node.children.append(html[pos:end])
+            pos = close.end() if close else n
+            continue
+        stack.append(node)
+    return root
+
+
+def _text(node: Element, data: str) -> None:
+    node.children.append(unescape(data) if "&" in data else data)
+
+
 # --- selectors ---------------------------------------------------------------
 
 _COMPOUND = re.compile(r"^([A-Za-z][A-Za-z0-9-]*|\*)?((?:\.[A-Za-z0-9_-]+)*)$")
