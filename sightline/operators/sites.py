@@ -36,7 +36,7 @@ from sightline.functions.text import (
     remove_one_suffix,
 )
 from sightline.operators.extract import Field, Profile, extract_items
-from sightline.operators.materialize import materialize
+from sightline.operators.materialize import write_through
 from sightline.sources.tables import read_table
 
 MORE_MARKER = "더보기"  # the 'more' button text navermap leaves in review bodies
@@ -212,7 +212,9 @@ def _site_table(
     items = site_items(pages, source).dropDuplicates(["snapshot_id", "item_pos"])
     if not with_empty_pages:
         items = items.where(F.col("item_pos").isNotNull())
-    return materialize(items, f"{source}-items") if materialized else items
+    # written once: the pages are parsed a single time and every later plan
+    # starts from a small Parquet scan instead of the extraction lineage
+    return write_through(items, f"{source}-items") if materialized else items
 
 
 def kakaomap_items(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sightline.functions.text import python_float_repr
 from sightline.operators import sites
+from sightline.operators.extract import Field, Profile, extract_items
 from sightline.plans import kakaomap as K
 
 NAVERMAP_MIN_ITEMS = 570  # navermap collection stops loading at this many items
@@ -141,6 +142,54 @@ def navermap_visit_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# --- generic extraction ------------------------------------------------------
+
+# Raw fields read for every item by the generic extraction: each site's item
+# rule with its raw field selectors (first match or all matches).
+GENERIC_FIELDS = {
+    "diningcode": (("total_score", ".total_score", False), ("date", ".date", False), ("review_contents", ".review_contents", False)),
+    "kakaomap": (
+        ("screen_out", "span.starred_grade span.screen_out", True),
+        ("txt_date", "span.txt_date", False),
+        ("desc_review", "p.desc_review", False),
+    ),
+    "navermap": (
+        ("rating", "div.pui__6abRMf", False),
+        ("body", "div.pui__vn15t2", False),
+        ("blind", "div.Vk05k span.pui__gfuUIT span.pui__blind", True),
+        ("tag", "div.pui__-0Ter1 span.pui__V8F9nN", True),
+    ),
+}
+
+
+def generic_profile(source: str) -> Profile:
+    fields = tuple(Field(name, sel, many=many) for name, sel, many in GENERIC_FIELDS[source])
+    return Profile(source, sites.PROFILES[source].item, fields)
+
+
+def extract_review_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Generic extraction: one row per item element of each capture of the
+    three sources, with every declared field's matches as raw text in a map
+    (field name -> texts; a first-match field gives zero or one text)."""
+    frames = []
+    for source in sites.REVIEW_SOURCES_ORDER:
+        profile = generic_profile(source)
+        items = extract_items(sites.captures(spark, tables_dir, [source]), profile).where(F.col("item_pos").isNotNull())
+        names = [f.name for f in profile.fields]
+        values = [
+            F.col(f.name) if f.many else F.when(F.col(f.name).isNull(), F.array()).otherwise(F.array(F.col(f.name)))
+            for f in profile.fields
+        ]
+        frames.append(
+            items.select(
+                *sites.CAPTURE_COLUMNS, "item_pos",
+                F.map_from_arrays(F.array(*[F.lit(n) for n in names]), F.array(*values)).alias("fields"),
+            )
+        )
+    out = frames[0].unionByName(frames[1]).unionByName(frames[2])
+    return out.dropDuplicates(["snapshot_id", "item_pos"])
+
+
 # --- all sources -------------------------------------------------------------
 
 
