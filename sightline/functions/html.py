@@ -70,8 +70,10 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("#document", frozenset(), None)
         self._open = [self.root]
+        self._joinable = False
 
     def handle_starttag(self, tag, attrs):
+        self._joinable = False
         classes = frozenset()
         for name, value in attrs:
             if name == "class" and value:
@@ -89,13 +91,24 @@ class _TreeBuilder(HTMLParser):
             self._open.pop()
 
     def handle_endtag(self, tag):
+        self._joinable = False
         for i in range(len(self._open) - 1, 0, -1):
             if self._open[i].tag == tag:
                 del self._open[i:]
                 return
 
     def handle_data(self, data):
-        self._open[-1].children.append(data)
+        # consecutive data calls (html.parser splits text at a stray '<') form
+        # one text node; tags and comments end a text node
+        kids = self._open[-1].children
+        if self._joinable and kids and isinstance(kids[-1], str):
+            kids[-1] += data
+        else:
+            kids.append(data)
+        self._joinable = True
+
+    def handle_comment(self, data):
+        self._joinable = False
 
 
 _CUT_TAG = re.compile(r"<[A-Za-z/!?][^>]*\Z")

@@ -146,7 +146,8 @@ def last_tag(kinds: Column, kind: str) -> Column:
 
 
 def diningcode_rating(score_text: Column) -> Column:
-    return py_float(py_strip(remove_one_suffix(score_text, SCORE_SUFFIX)))
+    """Strip, remove one trailing '점', strip again, read as a Python float."""
+    return py_float(py_strip(remove_one_suffix(py_strip(score_text), SCORE_SUFFIX)))
 
 
 # --- cleaned item tables -----------------------------------------------------
