@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sightline.operators.materialize import write_through
 from sightline.operators.scan import Agg, prefix_scan
 
 ROW_TARGET = 500  # kakaomap collection stops once this many reviews are held
@@ -81,7 +82,9 @@ def capture_walk(
     # first stall at or after each capture: a scan in reverse order
     c = c.withColumn("_rev", -F.col("snapshot_seq"))
     c = prefix_scan(c, keys, "_rev", [Agg("first_stall_seq", "min", F.when(F.col("stall"), F.col("snapshot_seq")))])
-    return c.withColumn("kept", ~F.col("target_skip") & (F.col("stalled") == 0)).drop("_rev", "stalled")
+    walk = c.withColumn("kept", ~F.col("target_skip") & (F.col("stalled") == 0)).drop("_rev", "stalled")
+    # one row per capture: small, and read by several later branches
+    return write_through(walk, "walk")
 
 
 def stop_reasons(walk: DataFrame, keys=("place_id",)) -> DataFrame:

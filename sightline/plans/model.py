@@ -15,7 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.operators.materialize import materialize
+from sightline.operators.materialize import write_through
 from sightline.plans import reports
 from sightline.plans import reviews as R
 
@@ -39,7 +39,7 @@ def labelled_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     review shows none)."""
     rows = reports._rated(R.collect_all_reviews(spark, tables_dir))
     # model fitting passes over its input several times: compute it once
-    return materialize(rows.withColumn("label", F.col("rating_value")), "labelled-reviews")
+    return write_through(rows.withColumn("label", F.col("rating_value")), "labelled-reviews")
 
 
 def fit_rating_model(rated: DataFrame) -> PipelineModel:

@@ -238,3 +238,30 @@ def approx_heavy_request_emails(spark: SparkSession, tables_dir: str) -> DataFra
     total = valid.count()
     counts = valid.groupBy("email").agg(F.count(F.lit(1)).alias("approx_count"))
     return counts.where(F.col("approx_count") >= F.lit(HEAVY_SHARE * total))
+
+
+# Independent DuckDB statements of some reports, over views named like the
+# input tables; used to check the Spark jobs.
+CAPTURE_ARRIVAL_DELAYS_SQL = """
+WITH caps AS (SELECT DISTINCT snapshot_id, source, captured_at, loaded_at FROM page_snapshots),
+d AS (
+  SELECT source,
+    DATE '1970-01-01' + CAST(floor(epoch_us(captured_at) / 86400000000) AS INTEGER) AS day,
+    CAST(floor((epoch_us(loaded_at) - epoch_us(captured_at)) / 1000000) AS BIGINT) AS delay
+  FROM caps
+)
+SELECT source, day, count(*) AS n, count(*) FILTER (WHERE delay > 3600) AS n_late, max(delay) AS max_delay_s
+FROM d GROUP BY source, day
+"""
+
+PLACE_CATALOG_COVERAGE_SQL = """
+WITH captured AS (
+  SELECT source, place_id, count(DISTINCT snapshot_id) AS n_captures FROM page_snapshots
+  WHERE source IN ('diningcode', 'kakaomap', 'navermap') GROUP BY source, place_id
+)
+SELECT coalesce(p.source, c.source) AS source, coalesce(p.place_id, c.place_id) AS place_id,
+  CASE WHEN c.place_id IS NULL THEN 'never_captured' ELSE 'not_in_catalog' END AS issue,
+  coalesce(c.n_captures, 0) AS n_captures
+FROM places p FULL OUTER JOIN captured c ON p.source = c.source AND p.place_id = c.place_id
+WHERE c.place_id IS NULL OR p.place_id IS NULL
+"""

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from sightline.functions.text import python_float_repr
 from sightline.operators import sites
 from sightline.operators.extract import Field, Profile, extract_items
+from sightline.operators.materialize import write_through
 from sightline.plans import kakaomap as K
 
 NAVERMAP_MIN_ITEMS = 570  # navermap collection stops loading at this many items
@@ -230,7 +231,8 @@ def collect_reviews(spark: SparkSession, tables_dir: str, sources=(), all_source
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    return out
+    # the collected table feeds many reports: store it once per run
+    return write_through(out, "reviews")
 
 
 def collect_all_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:

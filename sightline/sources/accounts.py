@@ -305,3 +305,28 @@ def write_ingested_requests(spark: SparkSession, tables_dir: str, target_dir: st
     ingest_account_requests(spark, tables_dir).write.mode("errorifexists").parquet(f"{version}/clean")
     request_rejects(spark, tables_dir).write.mode("errorifexists").parquet(f"{version}/rejects")
     return version
+
+
+# The same validation stated in DuckDB SQL over the raw log (a view named
+# account_requests), used to check the Spark job independently.
+VALIDATED_REQUESTS_SQL = r"""
+WITH d AS (SELECT DISTINCT * FROM account_requests),
+c AS (
+  SELECT seq, op, email AS raw_email,
+    CASE
+      WHEN op IS NULL OR op NOT IN ('login', 'register', 'update', 'delete') THEN 'unknown_op'
+      WHEN email IS NULL THEN 'missing_email'
+      WHEN NOT regexp_full_match(email,
+        '[A-Za-z0-9!#$%&''*+/=?^_`{|}~-]+(\.[A-Za-z0-9!#$%&''*+/=?^_`{|}~-]+)*@[A-Za-z0-9]([A-Za-z0-9-]*[A-Za-z0-9])?(\.[A-Za-z0-9]([A-Za-z0-9-]*[A-Za-z0-9])?)+')
+        THEN 'invalid_email'
+      WHEN (op = 'login' AND password IS NULL)
+        OR (op = 'register' AND (password IS NULL OR username IS NULL))
+        OR (op = 'update' AND new_password IS NULL) THEN 'missing_field'
+    END AS reason
+  FROM d
+)
+SELECT seq, op,
+  CASE WHEN reason IS NULL THEN split_part(raw_email, '@', 1) || '@' || lower(split_part(raw_email, '@', 2)) END AS email,
+  reason IS NULL AS valid, reason
+FROM c
+"""

@@ -45,3 +45,12 @@ def write_ingested_snapshots(spark: SparkSession, tables_dir: str, target_dir: s
     target = target_dir.rstrip("/")
     ingest_page_snapshots(spark, tables_dir).write.mode("overwrite").partitionBy("source").parquet(f"{target}/clean")
     snapshot_rejects(spark, tables_dir).write.mode("overwrite").parquet(f"{target}/rejects")
+
+
+# Independent DuckDB statement of the clean capture table (a view named
+# page_snapshots), used to check the Spark job.
+INGESTED_SNAPSHOTS_SQL = """
+SELECT DISTINCT snapshot_id, source, place_id, snapshot_seq, captured_at, loaded_at, html
+FROM page_snapshots
+WHERE html IS NOT NULL AND source IN ('diningcode', 'kakaomap', 'navermap')
+"""

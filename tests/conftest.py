@@ -34,14 +34,23 @@ def data_dir():
     return os.environ["TEST_DATA_DIR"]
 
 
+def write_table(spark, folder, name, rows, file_name=None):
+    """Write ``rows`` of table ``name`` as one Parquet file in ``folder``."""
+    import pyarrow.parquet as pq
+
+    from sightline.sources.tables import SCHEMAS
+
+    table = spark.createDataFrame(rows, SCHEMAS[name]).toArrow()
+    pq.write_table(table, os.path.join(str(folder), file_name or f"{name}.parquet"))
+
+
 @pytest.fixture()
 def tables(tmp_path, spark):
     """Write small tables with their declared schemas; returns the folder."""
-    from sightline.sources.tables import SCHEMAS
 
     def write(**rows_by_table):
         for name, rows in rows_by_table.items():
-            spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.parquet(str(tmp_path / f"{name}.parquet"))
+            write_table(spark, tmp_path, name, rows)
         return str(tmp_path)
 
     return write
