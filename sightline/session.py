@@ -20,6 +20,10 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # pages can be large; keep Arrow batches into the page reader moderate
     "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
+    # page HTML compresses ~20x and parsing is CPU-bound: smaller input splits
+    # (down to one Parquet row group) spread the parsing over more tasks
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
