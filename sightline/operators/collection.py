@@ -16,8 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.operators.materialize import write_through
-from sightline.operators.scan import Agg, prefix_scan
+from sightline.operators.keyed import attach
+from sightline.operators.materialize import materialize, write_through
+from sightline.operators.scan import DEFAULT_BLOCK_WIDTH, Agg, prefix_scan
 
 ROW_TARGET = 500  # kakaomap collection stops once this many reviews are held
 STALL_PATIENCE = 8  # ... or after this many consecutive captures adding none
@@ -59,9 +60,14 @@ def capture_walk(
       nothing (any growth resets the run);
     * ``kept`` - the walk reads this capture (no target skip, no stall at or
       before it);
-    * ``first_stall_seq`` - snapshot_seq of the first stall at or after it.
-
-    Pass ``None`` to switch a rule off."""
+    * ``first_stall_seq`` - snapshot_seq of the place's first stall.
+
+    One prefix scan gives positions, running totals and the last capture that
+    added rows.  A run of ``patience`` empty captures ending at capture i
+    means i sits exactly ``patience`` positions after the last growth (or
+    after the start), so stalls are found by a one-to-one join on
+    (key, position) rather than by a scan over run lengths.  Pass ``None`` to
+    switch a rule off."""
     keys = list(keys)
     c = capture_table.join(new_counts, [*keys, "snapshot_seq"], "left").withColumn(
         "n_new", F.coalesce(F.col("n_new"), F.lit(0)).cast("int")
@@ -70,19 +76,37 @@ def capture_walk(
         c,
         keys,
         "snapshot_seq",
-        [Agg("idx", "sum", F.lit(1).cast("bigint")), Agg("running_total", "sum", F.col("n_new").cast("bigint"))],
+        [
+            Agg("idx", "sum", F.lit(1).cast("bigint")),
+            Agg("running_total", "sum", F.col("n_new").cast("bigint")),
+            Agg("last_growth_seq", "max", F.when(F.col("n_new") > 0, F.col("snapshot_seq"))),
+        ],
     )
-    c = c.withColumn("held_before", F.col("running_total") - F.col("n_new"))
-    c = prefix_scan(c, keys, "snapshot_seq", [Agg("last_growth_idx", "max", F.when(F.col("n_new") > 0, F.col("idx")))])
-    run = F.col("idx") - F.coalesce(F.col("last_growth_idx"), F.lit(0))
-    stall = (F.col("n_new") == 0) & (run == F.lit(patience)) if patience is not None else F.lit(False)
+    c = materialize(c.withColumn("held_before", F.col("running_total") - F.col("n_new")), "walk-positions")
     skip = F.col("held_before") >= F.lit(target) if target is not None else F.lit(False)
-    c = c.withColumn("stall", stall).withColumn("target_skip", skip).drop("last_growth_idx")
-    c = prefix_scan(c, keys, "snapshot_seq", [Agg("stalled", "max", F.col("stall").cast("int"))])
-    # first stall at or after each capture: a scan in reverse order
-    c = c.withColumn("_rev", -F.col("snapshot_seq"))
-    c = prefix_scan(c, keys, "_rev", [Agg("first_stall_seq", "min", F.when(F.col("stall"), F.col("snapshot_seq")))])
-    walk = c.withColumn("kept", ~F.col("target_skip") & (F.col("stalled") == 0)).drop("_rev", "stalled")
+    if patience is None:
+        stalls = None
+    else:
+        growth = c.where(F.col("n_new") > 0).select(
+            *keys, (F.col("idx") + F.lit(patience)).alias("idx"), F.col("snapshot_seq").alias("growth_seq")
+        )
+        ends = c.join(growth, [*keys, "idx"], "left").where(
+            F.col("last_growth_seq").eqNullSafe(F.col("growth_seq"))
+            & (F.col("growth_seq").isNotNull() | (F.col("idx") == F.lit(patience)))
+        )
+        stalls = ends.groupBy(*keys).agg(F.min("snapshot_seq").alias("first_stall_seq"))
+    if stalls is None:
+        walk = c.withColumn("first_stall_seq", F.lit(None).cast("bigint"))
+    else:
+        # the per-place stall position reaches every capture through blocks
+        walk = attach(c, stalls, keys, F.floor(F.col("snapshot_seq") / F.lit(DEFAULT_BLOCK_WIDTH)))
+    before_stall = F.col("first_stall_seq").isNull() | (F.col("snapshot_seq") < F.col("first_stall_seq"))
+    walk = (
+        walk.withColumn("stall", F.coalesce(F.col("snapshot_seq") == F.col("first_stall_seq"), F.lit(False)))
+        .withColumn("target_skip", skip)
+        .withColumn("kept", ~F.col("target_skip") & before_stall)
+        .drop("last_growth_seq")
+    )
     # one row per capture: small, and read by several later branches
     return write_through(walk, "walk")
 
