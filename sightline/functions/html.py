@@ -128,79 +128,99 @@ def parse_reference(html: str) -> Element:
     return builder.root
 
 
-# One markup token: a comment, an end or start tag (attributes may hold
-# quoted '>'), or a declaration / processing instruction.  A '<' that starts
-# none of these stays text, as in html.parser.
-_TOKEN = re.compile(
-    r"<(?:!--(.*?)(?:--!?>|\Z)"
-    r"|(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|![^>]*>|\?[^>]*>)",
+# Markup tokens outside script/style: 1 a text run, 2-4 a start or end tag
+# (slash, name, attributes, which may hold quoted '>'), 5 a '<' that starts
+# no tag (kept as text).  Comments, declarations and processing
+# instructions match with no group set.
+_TOKENS = re.compile(
+    r"([^<]+)"
+    r"|<!--.*?(?:--!?>|\Z)"
+    r"|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|<[!?][^>]*>"
+    r"|(<)",
     re.S,
 )
+# script and style hold raw text up to their end tag
+_RAW_ELEMENT = re.compile(
+    r"<(script|style)\b((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>(.*?)(</\1\s*>|\Z)", re.S | re.I
+)
 _CLASS_ATTR = re.compile(r"""(?:^|[\s/])class\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'=<>`]+))""", re.I)
-_RAW_TEXT_TAGS = ("script", "style")
+
+
+def _classes(attrs: str) -> frozenset:
+    if attrs and "class" in attrs.lower():
+        cm = _CLASS_ATTR.search(attrs)
+        if cm is not None:
+            value = cm.group(1) if cm.group(1) is not None else cm.group(2) if cm.group(2) is not None else cm.group(3)
+            return frozenset(unescape(value).split())
+    return frozenset()
 
 
 def parse(html: str) -> Element:
     """Parse a page leniently and return the document node.
 
-    A regex tokenizer building the same tree as :func:`parse_reference`,
-    several times faster on review pages."""
+    A regex tokenizer (the tokens of each stretch found in one C-level pass)
+    building the same tree as :func:`parse_reference`, several times faster
+    on review pages.  Script and style contents are kept as raw text."""
     html = _trim_cut_tag(html)
     root = Element("#document", frozenset(), None)
-    elements = [root]
     root.order = 0
+    elements = [root]
     root.doc = elements
     stack = [root]
-    pos = 0
-    n = len(html)
-    search = _TOKEN.search
-    while pos < n:
-        m = search(html, pos)
-        if m is None:
-            _text(stack[-1], html[pos:])
-            break
-        start = m.start()
-        if start > pos:
-            _text(stack[-1], html[pos:start])
-        pos = m.end()
-        _, closing, name, attrs = m.groups()
-        if name is None:
-            continue  # comment, declaration or processing instruction
-        tag = name.lower()
-        if closing:  # end tag
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i].tag == tag:
-                    del stack[i:]
-                    break
-            continue
-        classes = frozenset()
-        if attrs and "class" in attrs.lower():
-            cm = _CLASS_ATTR.search(attrs)
-            if cm is not None:
-                value = cm.group(1) if cm.group(1) is not None else cm.group(2) if cm.group(2) is not None else cm.group(3)
-                classes = frozenset(unescape(value).split())
+
+    def open_element(tag: str, attrs: str) -> Element:
         parent = stack[-1]
-        node = Element(tag, classes, parent)
+        node = Element(tag, _classes(attrs), parent)
         node.order = len(elements)
         node.doc = elements
         elements.append(node)
         parent.children.append(node)
-        if tag in VOID_TAGS or attrs.endswith("/"):
-            continue
-        if tag in _RAW_TEXT_TAGS:
-            close = re.compile(rf"</{tag}\s*>", re.I).search(html, pos)
-            end = close.start() if close else n
-            if end > pos:
-                node.children.append(html[pos:end])
-            pos = close.end() if close else n
-            continue
-        stack.append(node)
+        if tag not in VOID_TAGS and not attrs.endswith("/"):
+            stack.append(node)
+        return node
+
+    def feed(chunk: str) -> None:
+        text_open = False  # the last child of the current node is growing text
+        for text, closing, name, attrs, stray in _TOKENS.findall(chunk):
+            if text or stray:
+                piece = text or stray
+                if "&" in piece:
+                    piece = unescape(piece)
+                kids = stack[-1].children
+                if text_open:
+                    kids[-1] += piece
+                else:
+                    kids.append(piece)
+                    text_open = True
+                continue
+            text_open = False
+            if not name:
+                continue  # comment, declaration or processing instruction
+            tag = name.lower()
+            if closing:
+                for i in range(len(stack) - 1, 0, -1):
+                    if stack[i].tag == tag:
+                        del stack[i:]
+                        break
+            else:
+                open_element(tag, attrs)
+
+    pos = 0
+    for m in _RAW_ELEMENT.finditer(html):
+        if m.start() > pos:
+            feed(html[pos : m.start()])
+        node = open_element(m.group(1).lower(), m.group(2))
+        if m.group(3):
+            node.children.append(m.group(3))
+        if m.group(4) and stack[-1] is node:
+            stack.pop()
+        pos = m.end()
+    if pos < len(html):
+        feed(html[pos:])
     return root
 
 
-def _text(node: Element, data: str) -> None:
-    node.children.append(unescape(data) if "&" in data else data)
 
 
 # --- selectors ---------------------------------------------------------------
