@@ -51,6 +51,7 @@ def capture_walk(
     keys=("place_id",),
     target: int | None = ROW_TARGET,
     patience: int | None = STALL_PATIENCE,
+    block_width: int = DEFAULT_BLOCK_WIDTH,
 ) -> DataFrame:
     """Annotate each capture (one row per ``keys`` + snapshot_seq) with
 
@@ -67,7 +68,8 @@ def capture_walk(
     means i sits exactly ``patience`` positions after the last growth (or
     after the start), so stalls are found by a one-to-one join on
     (key, position) rather than by a scan over run lengths.  Pass ``None`` to
-    switch a rule off."""
+    switch a rule off.  ``block_width`` bounds the snapshot_seq span of one
+    block of a place (see :mod:`sightline.operators.scan`)."""
     keys = list(keys)
     c = capture_table.join(new_counts, [*keys, "snapshot_seq"], "left").withColumn(
         "n_new", F.coalesce(F.col("n_new"), F.lit(0)).cast("int")
@@ -81,6 +83,7 @@ def capture_walk(
             Agg("running_total", "sum", F.col("n_new").cast("bigint")),
             Agg("last_growth_seq", "max", F.when(F.col("n_new") > 0, F.col("snapshot_seq"))),
         ],
+        block_width=block_width,
     )
     c = materialize(c.withColumn("held_before", F.col("running_total") - F.col("n_new")), "walk-positions")
     skip = F.col("held_before") >= F.lit(target) if target is not None else F.lit(False)
@@ -99,7 +102,7 @@ def capture_walk(
         walk = c.withColumn("first_stall_seq", F.lit(None).cast("bigint"))
     else:
         # the per-place stall position reaches every capture through blocks
-        walk = attach(c, stalls, keys, F.floor(F.col("snapshot_seq") / F.lit(DEFAULT_BLOCK_WIDTH)))
+        walk = attach(c, stalls, keys, F.floor(F.col("snapshot_seq") / F.lit(block_width)))
     before_stall = F.col("first_stall_seq").isNull() | (F.col("snapshot_seq") < F.col("first_stall_seq"))
     walk = (
         walk.withColumn("stall", F.coalesce(F.col("snapshot_seq") == F.col("first_stall_seq"), F.lit(False)))

@@ -12,7 +12,7 @@ from sightline.operators.scan import Agg, prefix_scan
 ITEMS = "place_id string, snapshot_seq long, item_pos int, rating string, date string, content string"
 
 
-def _walk_rows(spark, captures, target=C.ROW_TARGET, patience=C.STALL_PATIENCE):
+def _walk_rows(spark, captures, target=C.ROW_TARGET, patience=C.STALL_PATIENCE, block_width=1 << 16):
     """captures: {place: [[(rating, date, content), ...] per capture]}"""
     rows, caps = [], []
     for place, history in captures.items():
@@ -23,7 +23,7 @@ def _walk_rows(spark, captures, target=C.ROW_TARGET, patience=C.STALL_PATIENCE):
     items = spark.createDataFrame(rows, ITEMS).where(F.col("content") != "")
     table = spark.createDataFrame(caps, "place_id string, snapshot_seq long, n_items int, n_nonempty int")
     first = C.first_sightings(items)
-    walk = C.capture_walk(table, C.new_per_capture(first), target=target, patience=patience)
+    walk = C.capture_walk(table, C.new_per_capture(first), target=target, patience=patience, block_width=block_width)
     kept = first.join(walk.where("kept").select("place_id", "snapshot_seq"), ["place_id", "snapshot_seq"])
     return {(r.place_id, r.date, r.content, r.rating, r.snapshot_seq) for r in kept.collect()}, walk
 
@@ -86,6 +86,9 @@ def test_random_histories_match_sequential_model(spark):
     for target, patience in ((5, 3), (None, 2), (8, None), (1000, 8)):
         got, _ = _walk_rows(spark, captures, target, patience)
         assert got == _sequential(captures, target, patience), (target, patience)
+    # a place split into many narrow blocks gives the same walk
+    got, _ = _walk_rows(spark, captures, 1000, 8, block_width=25)
+    assert got == _sequential(captures, 1000, 8)
 
 
 def test_first_sighting_keeps_earliest_rating(spark):
