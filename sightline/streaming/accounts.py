@@ -1,9 +1,11 @@
 """Streaming account jobs.
 
-* ``stream_account_requests`` applies requests in arrival order: each
-  micro-batch drops seqs already answered, replays the rest (ordered by
-  ``loaded_at`` then ``seq``) on the current account table version, and
-  writes the outcomes and a new table version under its batch id.
+* ``stream_account_requests`` applies requests in arrival order: copies of
+  a seen seq are dropped by the stream's de-duplication state; each
+  micro-batch looks up the current accounts of its emails only (stored
+  accounts overridden by earlier batches' changes), replays its requests
+  (ordered by ``loaded_at`` then ``seq``), and writes the outcomes and the
+  changed accounts under its batch id.
 * ``stream_ingest_account_requests`` de-duplicates by seq with Structured
   Streaming's own state (kept for every seq, however late a copy arrives),
   validates, and appends to a clean table and a rejects table.
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sightline.operators import accounts as A
+from sightline.operators.materialize import materialize
 from sightline.session import new_work_dir
 from sightline.sources import accounts as S
 from sightline.sources.tables import ACCOUNT_REQUESTS
@@ -45,45 +48,77 @@ def arrival_block():
     return F.floor(F.unix_micros("loaded_at") / F.lit(3_600_000_000))
 
 
-def _latest_accounts(spark: SparkSession, versions: str, initial: str, before: int) -> DataFrame:
-    """The account table as left by the last batch before ``before``."""
-    table = read_batches(spark, versions, ACCOUNTS, before=before)
-    if exists(spark, versions):
-        latest = table.agg(F.max("batch_id")).first()[0]
-        if latest is not None:
-            return table.where(F.col("batch_id") == latest).select(*ACCOUNTS.names)
-    return spark.read.parquet(initial)
+CHANGES = T.StructType([
+    T.StructField("email", T.StringType()),
+    T.StructField("password", T.StringType()),
+    T.StructField("username", T.StringType()),
+    T.StructField("exists", T.BooleanType()),
+])
+
+
+def _current_accounts(spark: SparkSession, base: str, changes: str, emails: DataFrame, before: int) -> DataFrame:
+    """The accounts of ``emails`` as left by every batch before ``before``:
+    the stored account, overridden by the latest change row of earlier
+    batches.  Only the batch's emails are looked up, so a batch touching a
+    few accounts never reads the whole table into a shuffle."""
+    stored = spark.read.parquet(base).select(*CHANGES.names, F.lit(-1).cast("long").alias("batch_id"))
+    later = read_batches(spark, changes, CHANGES, before=before)
+    state = stored.unionByName(later).join(emails, "email", "left_semi")
+    latest = state.groupBy("email").agg(F.max_by(F.struct(*CHANGES.names), "batch_id").alias("s")).select("s.*")
+    return latest.where("exists").select(*ACCOUNTS.names)
 
 
-def account_request_batch(requests: DataFrame, answered: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(outcomes, new account table) of one micro-batch of raw requests."""
-    fresh = S.distinct_requests(requests).join(answered.select("seq"), "seq", "left_anti")
-    checked = S.validate_requests(fresh)
+def account_request_batch(requests: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(outcomes, changed accounts with ``exists``) of one micro-batch of
+    distinct raw requests, applied in arrival order to ``accounts``."""
+    checked = S.validate_requests(requests)
     valid = checked.where("valid").select(*S.REQUEST_COLUMNS)
     outcomes, table = A.replay(valid, accounts, order="loaded_at", tie_breakers=["seq"], block=arrival_block())
-    return outcomes.unionByName(A.invalid_outcomes(checked)), table
+    touched = valid.select("email").distinct()
+    after = table.select("email", "password", "username", F.lit(True).alias("exists"))
+    changes = touched.join(after, "email", "left").select(
+        "email", "password", "username", F.coalesce(F.col("exists"), F.lit(False)).alias("exists")
+    )
+    return outcomes.unionByName(A.invalid_outcomes(checked)), changes
 
 
 def stream_account_requests(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the request stream over everything available; return one outcome
-    per distinct seq."""
+    per distinct seq.
+
+    Copies of a seen seq are dropped by the stream's own de-duplication state
+    (kept for every seq).  Each micro-batch writes its outcomes and the
+    accounts it changed under its batch id; the current account of an email
+    is the stored one overridden by its latest change (see
+    :func:`current_account_table`)."""
     root = work_dir or new_work_dir(spark, "stream-accounts")
-    outcomes_root, versions, initial = f"{root}/outcomes", f"{root}/accounts", f"{root}/initial"
-    if not exists(spark, initial):
-        S.load_account_store(spark, tables_dir).select(*ACCOUNTS.names).write.parquet(initial)
+    outcomes_root, changes_root, base = f"{root}/outcomes", f"{root}/changes", f"{root}/stored"
+    if not exists(spark, base):
+        stored = S.load_account_store(spark, tables_dir).select(*ACCOUNTS.names, F.lit(True).alias("exists"))
+        stored.write.parquet(base)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        answered = read_batches(spark, outcomes_root, OUTCOMES, before=batch_id)
-        accounts = _latest_accounts(spark, versions, initial, batch_id)
-        outcomes, table = account_request_batch(batch, answered, accounts)
+        batch = materialize(batch, "request-batch")
+        emails = S.validate_requests(batch).where("valid").select("email").distinct()
+        accounts = _current_accounts(spark, base, changes_root, emails, batch_id)
+        outcomes, changes = account_request_batch(batch, accounts)
         write_batch(outcomes, outcomes_root, batch_id)
-        write_batch(table, versions, batch_id)
+        write_batch(changes, changes_root, batch_id)
+        batch.unpersist()
 
-    stream = read_stream(spark, tables_dir, "account_requests")
+    stream = read_stream(spark, tables_dir, "account_requests").dropDuplicates(["seq"])
     run_until_caught_up(stream.writeStream.foreachBatch(process), f"{root}/checkpoint")
     return read_batches(spark, outcomes_root, OUTCOMES).select(*OUTCOMES.names)
 
 
+def current_account_table(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The account table as the request stream in ``work_dir`` left it."""
+    stored = spark.read.parquet(f"{work_dir}/stored").select(*CHANGES.names, F.lit(-1).cast("long").alias("batch_id"))
+    changes = read_batches(spark, f"{work_dir}/changes", CHANGES)
+    latest = stored.unionByName(changes).groupBy("email").agg(F.max_by(F.struct(*CHANGES.names), "batch_id").alias("s"))
+    return latest.select("s.*").where("exists").select(*ACCOUNTS.names)
+
+
 CLEAN = ACCOUNT_REQUESTS
 REJECTS = T.StructType([
     T.StructField("seq", T.LongType()),

@@ -97,6 +97,8 @@ def test_account_stream_follows_arrival_order(spark, tmp_path):
     got = SA.stream_account_requests(spark, str(stream_dir), work).collect()
     assert len(got) == len(rows)
     assert {r.seq: (r.code, r.message, r.username) for r in got} == want
+    table_after = {tuple(r) for r in P.replay_log(spark, str(batch_dir), by_arrival=True)[1].collect()}
+    assert {tuple(r) for r in SA.current_account_table(spark, work).collect()} == table_after
     by_seq = {r.seq: r.code for r in P.replay_log(spark, str(batch_dir))[0].collect()}
     assert by_seq != {s: c for s, (c, _, _) in want.items()}  # the late rows change outcomes
 
