@@ -52,8 +52,11 @@ def kakaomap_review_batch(pages: DataFrame, emitted: DataFrame) -> DataFrame:
     pages = pages.where((F.col("source") == "kakaomap") & F.col("html").isNotNull()).select(*PAGE_COLUMNS)
     items = sites.site_items(pages, "kakaomap").where(F.col("item_pos").isNotNull() & (F.col("content") != ""))
     keys = ["place_id", "date", "content"]
-    first = _arrival_first(items, keys)
-    return first.join(emitted.select(*keys), keys, "left_anti").select(*KAKAOMAP_REVIEWS.names)
+    first = materialize(_arrival_first(items, keys), "batch-first-sightings")  # read twice below
+    # only the places in this batch matter: the (small) place set filters the
+    # ever-growing emitted table before it is shuffled
+    relevant = emitted.select(*keys).join(first.select("place_id").distinct(), "place_id", "left_semi")
+    return first.join(relevant, keys, "left_anti").select(*KAKAOMAP_REVIEWS.names)
 
 
 def stream_kakaomap_reviews(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -96,7 +99,12 @@ def progress_batch(pages: DataFrame, done: DataFrame, seen: DataFrame) -> tuple[
     """(progress rows, newly seen reviews) of one micro-batch, given the
     progress rows and seen reviews of earlier batches."""
     pages = pages.where(F.col("source").isin(*REVIEW_SOURCES) & F.col("html").isNotNull()).select(*PAGE_COLUMNS)
-    pages = pages.dropDuplicates(["snapshot_id"]).join(done.select("snapshot_id"), "snapshot_id", "left_anti")
+    pages = pages.dropDuplicates(["snapshot_id"])
+    ids = pages.select("snapshot_id")
+    pages = pages.join(done.select("snapshot_id").join(ids, "snapshot_id", "left_semi"), "snapshot_id", "left_anti")
+    places = pages.select("source", "place_id").distinct()
+    done = done.join(places, ["source", "place_id"], "left_semi")
+    seen = seen.join(places, ["source", "place_id"], "left_semi")
     frames = [
         sites.site_items(pages.where(F.col("source") == s), s).select(
             "snapshot_id", "source", "place_id", "snapshot_seq", "loaded_at", "n_items", "item_pos", "date", "content"
