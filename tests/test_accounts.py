@@ -200,3 +200,58 @@ def test_hot_email_batch_checks(spark):
     regs = A.register(req, store)[0].collect()
     assert sum(1 for r in regs if r.code == 201) == 7
     assert A.lookup(req, store).where(F.col("found")).count() == 399
+
+
+def _brute_force_store(bodies):
+    """Integrity counts and usable accounts by a direct walk over the bodies."""
+    counts, usable = {}, {}
+
+    def bump(reason, n=1):
+        counts[reason] = counts.get(reason, 0) + n
+
+    for shard, saved, body in bodies:
+        if body is None:
+            bump("null_body")
+            continue
+        try:
+            pairs = json.loads(body, object_pairs_hook=lambda p: p)
+        except ValueError:
+            bump("invalid_json")
+            continue
+        if not isinstance(pairs, list):
+            bump("invalid_json")
+            continue
+        last = {}
+        for key, value in pairs:
+            if key in last:
+                bump("duplicate_key")
+            last[key] = value
+        for key, value in last.items():
+            rec = dict(value) if isinstance(value, list) else None
+            if rec == {}:
+                bump("empty_record")
+            elif rec is None or not all(isinstance(rec.get(f), str) for f in ("email", "password", "username")):
+                bump("missing_field")
+            elif rec["email"] != key:
+                bump("key_mismatch")
+            else:
+                usable.setdefault(key, []).append(((saved, shard), rec["password"], rec["username"]))
+    multi = sum(1 for v in usable.values() if len(v) > 1)
+    if multi:
+        counts["multi_file"] = multi
+    accounts = {k: max(v)[1:] for k, v in usable.items()}
+    return counts, accounts
+
+
+def test_store_rules_on_the_saved_files(spark, data_dir):
+    import os
+
+    import duckdb
+
+    folder = os.path.join(data_dir, "sf0.1")
+    bodies = duckdb.sql(
+        f"SELECT shard_id, saved_at, body FROM read_parquet('{folder}/account_store.parquet')"
+    ).fetchall()
+    counts, accounts = _brute_force_store(bodies)
+    assert {r.reason: r.n for r in P.account_store_integrity(spark, folder).collect()} == counts
+    assert {r.email: (r.password, r.username) for r in P.load_account_store(spark, folder).collect()} == accounts
