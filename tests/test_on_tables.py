@@ -81,3 +81,92 @@ def test_replay_matches_sequential_service(spark, data_dir):
     outcomes, table = P.replay_log(spark, folder)
     assert {r.seq: (r.code, r.message, r.username) for r in outcomes.collect()} == expected
     assert {r.email: (r.password, r.username) for r in table.collect()} == state
+
+
+def _collected(spark, folder):
+    from sightline.plans import reviews as R
+
+    return R.collect_all_reviews(spark, folder).collect()
+
+
+def _py_rating(text):
+    import math
+
+    try:
+        value = float(text)
+    except (TypeError, ValueError):
+        return None
+    return value if math.isfinite(value) else None
+
+
+def test_review_reports_match_direct_counts(spark, data_dir):
+    import datetime as dt
+    import math
+    import re
+
+    from sightline.plans import reports
+
+    folder = os.path.join(data_dir, "sf0.01")
+    rows = _collected(spark, folder)
+
+    summary = defaultdict(list)
+    for r in rows:
+        summary[(r.source, r.place_id)].append(_py_rating(r.rating))
+    got = {(r.source, r.place_id): r for r in reports.place_rating_summary(spark, folder).collect()}
+    assert set(got) == set(summary)
+    for key, values in summary.items():
+        rated = [v for v in values if v is not None]
+        g = got[key]
+        assert (g.n_reviews, g.n_rated) == (len(values), len(rated))
+        if rated:
+            assert math.isclose(g.avg_rating, sum(rated) / len(rated)) and g.min_rating == min(rated)
+
+    def month(text):
+        text = text.strip()
+        m = re.match(r"([0-9]{4})\.([0-9]{2})\.([0-9]{2})\.", text) or re.match(
+            r"([0-9]{4})년 ([0-9]{1,2})월 ([0-9]{1,2})일", text
+        )
+        if not m:
+            return None
+        try:
+            dt.date(int(m.group(1)), int(m.group(2)), int(m.group(3)))
+        except ValueError:
+            return None
+        return f"{int(m.group(1)):04d}-{int(m.group(2)):02d}"
+
+    per_month = defaultdict(int)
+    for r in rows:
+        per_month[(r.source, month(r.date or ""))] += 1
+    assert {(r.source, r.month): r.n for r in reports.reviews_per_month(spark, folder).collect()} == dict(per_month)
+
+    quantiles = {r.source: r for r in reports.approx_rating_quantiles(spark, folder).collect()}
+    for source in {r.source for r in rows}:
+        values = sorted(v for v in (_py_rating(r.rating) for r in rows if r.source == source) if v is not None)
+        n = len(values)
+        assert quantiles[source].n_rated == n
+        for q, got_value in ((0.5, quantiles[source].p50), (0.9, quantiles[source].p90)):
+            want_rank = math.ceil(q * n)
+            ranks = [i + 1 for i, v in enumerate(values) if v == got_value]
+            assert any(abs(rank - want_rank) <= 0.01 * n for rank in ranks)
+
+
+def test_request_sketches_within_bounds(spark, data_dir):
+    from sightline.plans import reports
+
+    folder = os.path.join(data_dir, "sf0.01")
+    valid = S.valid_requests(spark, folder).collect()
+    per_day, per_email = defaultdict(set), defaultdict(int)
+    for r in valid:
+        per_day[r.sent_at.date()].add(r.email)
+        per_email[r.email] += 1
+    days = {r.day: r for r in reports.approx_daily_active_emails(spark, folder).collect()}
+    assert set(days) == set(per_day)
+    close = sum(1 for d, emails in per_day.items() if abs(days[d].approx_emails - len(emails)) <= 0.03 * len(emails))
+    assert close >= 0.95 * len(per_day)
+    heavy = {r.email: r.approx_count for r in reports.approx_heavy_request_emails(spark, folder).collect()}
+    n = len(valid)
+    for email, count in per_email.items():
+        if count >= 0.01 * n:
+            assert email in heavy and count - 0.001 * n <= heavy[email] <= count
+        if count < 0.009 * n:
+            assert email not in heavy
