@@ -29,7 +29,7 @@ VOID_TAGS = frozenset(
 
 
 class Element:
-    __slots__ = ("tag", "classes", "children", "parent", "order", "doc")
+    __slots__ = ("tag", "classes", "children", "parent", "order", "end", "doc")
 
     def __init__(self, tag: str, classes: frozenset, parent: "Element | None"):
         self.tag = tag
@@ -37,12 +37,13 @@ class Element:
         self.children: list = []  # Element or str (text node), in document order
         self.parent = parent
         self.order = -1  # position in document order, set by parse
+        self.end = -1  # order of the last descendant, set by parse
         self.doc = None  # the document's element list, set by parse
 
     def iter_elements(self):
         """Descendant elements in document order (pre-order), excluding self."""
         if self.doc is not None:
-            return self.doc[self.order + 1 : self._end() + 1]
+            return self.doc[self.order + 1 : (self.end if self.end >= 0 else self._end()) + 1]
         out = []
         stack = list(reversed([c for c in self.children if isinstance(c, Element)]))
         while stack:
@@ -172,7 +173,7 @@ def parse(html: str) -> Element:
     def open_element(tag: str, attrs: str) -> Element:
         parent = stack[-1]
         node = Element(tag, _classes(attrs), parent)
-        node.order = len(elements)
+        node.order = node.end = len(elements)
         node.doc = elements
         elements.append(node)
         parent.children.append(node)
@@ -180,6 +181,12 @@ def parse(html: str) -> Element:
             stack.append(node)
         return node
 
+    def close_from(i: int) -> None:
+        last = len(elements) - 1  # everything opened since is a descendant
+        for node in stack[i:]:
+            node.end = last
+        del stack[i:]
+
     def feed(chunk: str) -> None:
         text_open = False  # the last child of the current node is growing text
         for text, closing, name, attrs, stray in _TOKENS.findall(chunk):
@@ -201,7 +208,7 @@ def parse(html: str) -> Element:
             if closing:
                 for i in range(len(stack) - 1, 0, -1):
                     if stack[i].tag == tag:
-                        del stack[i:]
+                        close_from(i)
                         break
             else:
                 open_element(tag, attrs)
@@ -214,10 +221,11 @@ def parse(html: str) -> Element:
         if m.group(3):
             node.children.append(m.group(3))
         if m.group(4) and stack[-1] is node:
-            stack.pop()
+            close_from(len(stack) - 1)
         pos = m.end()
     if pos < len(html):
         feed(html[pos:])
+    close_from(0)  # elements still open end at the end of the page
     return root
 
 
