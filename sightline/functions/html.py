@@ -20,6 +20,7 @@ Tree rules (what a lenient browser-like reader does):
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 from html import unescape
 from html.parser import HTMLParser
 
@@ -148,6 +149,7 @@ _RAW_ELEMENT = re.compile(
 _CLASS_ATTR = re.compile(r"""(?:^|[\s/])class\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'=<>`]+))""", re.I)
 
 
+@lru_cache(maxsize=8192)  # review markup repeats the same attribute strings
 def _classes(attrs: str) -> frozenset:
     if attrs and "class" in attrs.lower():
         cm = _CLASS_ATTR.search(attrs)
@@ -206,6 +208,11 @@ def parse(html: str) -> Element:
                 continue  # comment, declaration or processing instruction
             tag = name.lower()
             if closing:
+                top = stack[-1]
+                if top.tag == tag and len(stack) > 1:  # the usual, well-nested case
+                    top.end = len(elements) - 1
+                    stack.pop()
+                    continue
                 for i in range(len(stack) - 1, 0, -1):
                     if stack[i].tag == tag:
                         close_from(i)
