@@ -145,3 +145,15 @@ def test_capture_choice_and_counts(spark, tables):
     assert counts == {1: 2, 2: 3}
     chosen = R.select_capture_snapshot(spark, d).collect()
     assert [(r.snapshot_seq, r.n_items, r.reached_target) for r in chosen] == [(2, 3, False)]
+
+
+def test_capture_choice_thresholds(spark):
+    counts = spark.createDataFrame(
+        [("navermap", "a", 1, 560), ("navermap", "a", 2, 580), ("navermap", "a", 3, 600),
+         ("navermap", "b", 1, 10), ("navermap", "b", 2, 20)],
+        "source string, place_id string, snapshot_seq long, n_items int",
+    )
+    chosen = {r.place_id: (r.snapshot_seq, r.n_items, r.reached_target) for r in R.choose_captures(counts, 570).collect()}
+    assert chosen == {"a": (2, 580, True), "b": (2, 20, False)}
+    last = {r.place_id: r.snapshot_seq for r in R.choose_captures(counts, None).collect()}
+    assert last == {"a": 3, "b": 2}
