@@ -25,7 +25,7 @@ from sightline.operators.materialize import materialize
 from sightline.session import new_work_dir
 from sightline.sources import accounts as S
 from sightline.sources.tables import ACCOUNT_REQUESTS
-from sightline.streaming.common import exists, read_batches, read_stream, run_until_caught_up, write_batch
+from sightline.streaming.common import read_batches, read_if_present, read_stream, run_until_caught_up, write_batch
 
 OUTCOMES = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -93,7 +93,7 @@ def stream_account_requests(spark: SparkSession, tables_dir: str, work_dir: str
     :func:`current_account_table`)."""
     root = work_dir or new_work_dir(spark, "stream-accounts")
     outcomes_root, changes_root, base = f"{root}/outcomes", f"{root}/changes", f"{root}/stored"
-    if not exists(spark, base):
+    if read_if_present(spark, base) is None:
         stored = S.load_account_store(spark, tables_dir).select(*ACCOUNTS.names, F.lit(True).alias("exists"))
         stored.write.parquet(base)
 
