@@ -60,21 +60,19 @@ def render_csv_bodies(reviews: DataFrame) -> DataFrame:
 
 
 def write_csv_files(bodies: DataFrame, target_dir: str) -> None:
-    """Write each body under ``target_dir/source=<s>/place_id=<p>/``,
-    replacing what an earlier run wrote there.  The text writer ends every
-    value with its line separator, so each body is written without its last
-    line end and with the source's own separator, giving the exact bytes."""
+    """Write each body under ``target_dir/source=<s>/place_id=<p>/``.
+
+    ``target_dir`` is a new folder for this run (the jobs give every run its
+    own version folder, so earlier files are never replaced or removed).  The
+    text writer ends every value with its line separator, so each body is
+    written without its last line end and with the source's own separator,
+    giving the exact bytes."""
     for ending, sources in (("\r\n", ["navermap"]), ("\n", ["diningcode", "kakaomap"])):
         part = bodies.where(F.col("source").isin(*sources)).select(
             "source", "place_id", F.expr(f"substring(body, 1, length(body) - {len(ending)})").alias("body")
         )
-        (
-            part.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .option("lineSep", ending)
-            .partitionBy("source", "place_id")
-            .text(target_dir)
-        )
+        # the two parts fill disjoint source folders of the same new folder
+        part.write.mode("append").option("lineSep", ending).partitionBy("source", "place_id").text(target_dir)
 
 
 # --- reading back ----------------------------------------------------------------

@@ -40,11 +40,12 @@ def snapshot_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_ingested_snapshots(spark: SparkSession, tables_dir: str, target_dir: str) -> None:
-    """Write the clean table partitioned by source, and the rejects beside it.
-    Re-running over the same input replaces both with the same content."""
+    """Write the clean table partitioned by source, and the rejects beside it,
+    into ``target_dir`` (a new folder per run).  Re-running over the same
+    input writes the same content."""
     target = target_dir.rstrip("/")
-    ingest_page_snapshots(spark, tables_dir).write.mode("overwrite").partitionBy("source").parquet(f"{target}/clean")
-    snapshot_rejects(spark, tables_dir).write.mode("overwrite").parquet(f"{target}/rejects")
+    ingest_page_snapshots(spark, tables_dir).write.mode("errorifexists").partitionBy("source").parquet(f"{target}/clean")
+    snapshot_rejects(spark, tables_dir).write.mode("errorifexists").parquet(f"{target}/rejects")
 
 
 # Independent DuckDB statement of the clean capture table (a view named
