@@ -170,3 +170,101 @@ def test_request_sketches_within_bounds(spark, data_dir):
             assert email in heavy and count - 0.001 * n <= heavy[email] <= count
         if count < 0.009 * n:
             assert email not in heavy
+
+
+def _pages(folder, source):
+    import duckdb
+
+    rows = duckdb.sql(
+        f"SELECT DISTINCT snapshot_id, place_id, snapshot_seq, html FROM read_parquet('{folder}/page_snapshots.parquet') "
+        f"WHERE source = '{source}' AND html IS NOT NULL"
+    ).fetchall()
+    return rows
+
+
+def _navermap_model(html):
+    """Navermap field rules in plain Python over the standard-library tree."""
+    import re
+
+    from sightline.functions import html as H
+
+    doc = H.parse_reference(html)
+    out = []
+    for item in H.Selector("li.place_apply_pui.EjjAW").select(doc):
+        body = H.Selector("div.pui__vn15t2").select_first(item)
+        content = H.raw_text(body).replace("더보기", "").strip() if body is not None else ""
+        score = H.Selector("div.pui__6abRMf").select_first(item)
+        m = re.search(r"\d+(\.\d+)?", H.raw_text(score)) if score is not None else None
+        rating = m.group(0) if m else ""
+        box = H.Selector("div.Vk05k span.pui__gfuUIT").select_first(item)
+        date = ""
+        if box is not None:
+            for blind in H.Selector("span.pui__blind").select(box):
+                text = H.raw_text(blind).strip()
+                if "년" in text and "월" in text:
+                    date = text
+                    break
+        tags = {"visit_time": "", "reservation": "", "wait_time": ""}
+        for tag in H.Selector("div.pui__-0Ter1 span.pui__V8F9nN").select(item):
+            em = H.Selector("em").select_first(tag)
+            em_text = H.raw_text(em).strip() if em is not None else ""
+            if "방문" in em_text:
+                tags["visit_time"] = em_text
+            elif "예약" in em_text:
+                tags["reservation"] = em_text
+            elif "대기" in H.raw_text(tag).strip():
+                tags["wait_time"] = em_text
+        out.append((rating, date, content, tags["visit_time"], tags["reservation"], tags["wait_time"]))
+    return out
+
+
+def test_navermap_collection_matches_python_rules(spark, data_dir):
+    from sightline.plans import reviews as R
+
+    folder = os.path.join(data_dir, "sf0.01")
+    per_place = defaultdict(list)
+    for sid, place, seq, html in _pages(folder, "navermap"):
+        per_place[place].append((seq, _navermap_model(html)))
+    expected = set()
+    for place, caps in per_place.items():
+        caps.sort()
+        chosen = next((c for c in caps if len(c[1]) >= 570), caps[-1])
+        for pos, fields in enumerate(chosen[1]):
+            if fields[2]:
+                expected.add((place, chosen[0], pos, *fields))
+    got = {(r.place_id, r.snapshot_seq, r.item_pos, r.rating, r.date, r.content, r.visit_time, r.reservation, r.wait_time)
+           for r in R.collect_navermap_reviews(spark, folder).collect()}
+    assert got == expected
+
+
+def test_diningcode_collection_matches_python_rules(spark, data_dir):
+    from sightline.functions import html as H
+    from sightline.plans import reviews as R
+
+    folder = os.path.join(data_dir, "sf0.01")
+    last = {}
+    for sid, place, seq, html in _pages(folder, "diningcode"):
+        if place not in last or seq > last[place][0]:
+            last[place] = (seq, html)
+    expected, rejected = set(), set()
+    for place, (seq, html) in last.items():
+        doc = H.parse_reference(html)
+        for pos, item in enumerate(H.Selector(".latter-graph").select(doc)):
+            score = H.Selector(".total_score").select_first(item)
+            date = H.Selector(".date").select_first(item)
+            body = H.Selector(".review_contents").select_first(item)
+            if score is None or date is None:
+                rejected.add((place, pos))
+                continue
+            text = H.rendered_text(score).strip().removesuffix("점").strip()
+            try:
+                rating = float(text)
+            except ValueError:
+                rejected.add((place, pos))
+                continue
+            content = H.rendered_text(body) if body is not None else ""
+            expected.add((place, seq, pos, rating, H.rendered_text(date), content))
+    got = {(r.place_id, r.snapshot_seq, r.item_pos, r.rating, r.date, r.content)
+           for r in R.collect_diningcode_reviews(spark, folder).collect()}
+    assert got == expected
+    assert {(r.place_id, r.item_pos) for r in R.reject_malformed_diningcode_items(spark, folder).collect()} == rejected
