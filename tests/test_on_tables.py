@@ -268,3 +268,34 @@ def test_diningcode_collection_matches_python_rules(spark, data_dir):
            for r in R.collect_diningcode_reviews(spark, folder).collect()}
     assert got == expected
     assert {(r.place_id, r.item_pos) for r in R.reject_malformed_diningcode_items(spark, folder).collect()} == rejected
+
+
+def test_kakaomap_fields_match_python_rules(spark, data_dir):
+    from sightline.functions import html as H
+
+    folder = os.path.join(data_dir, "sf0.01")
+    ratings, contents = {}, {}
+    for sid, place, seq, html in _pages(folder, "kakaomap"):
+        doc = H.parse_reference(html)
+        for pos, item in enumerate(H.Selector("ul.list_review > li").select(doc)):
+            grade = H.Selector("span.starred_grade").select_first(item)
+            texts = [H.raw_text(s).strip() for s in H.Selector("span.screen_out").select(grade)] if grade is not None else []
+            rating = ""
+            for text in texts:
+                try:
+                    float(text)
+                except ValueError:
+                    continue
+                rating = text
+                break
+            ratings[(sid, pos)] = (rating, len(texts))
+            body = H.Selector("p.desc_review").select_first(item)
+            if body is None:
+                contents[(sid, pos)] = ""
+            else:
+                more = H.Selector("span.btn_more").select_first(body)
+                contents[(sid, pos)] = "".join(p.strip() for p in H.text_pieces(body, more))
+    got_ratings = {(r.snapshot_id, r.item_pos): (r.rating, r.n_candidates) for r in K.kakaomap_ratings(spark, folder).collect()}
+    got_contents = {(r.snapshot_id, r.item_pos): r.content for r in K.kakaomap_contents(spark, folder).collect()}
+    assert got_ratings == ratings
+    assert got_contents == contents
