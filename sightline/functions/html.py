@@ -121,9 +121,9 @@ def _trim_cut_tag(html: str) -> str:
     return html[: cut.start()] if cut is not None else html
 
 
-def parse_reference(html: str) -> Element:
+def parse_with_stdlib(html: str) -> Element:
     """Parse with the standard library's ``html.parser`` (slower; kept as the
-    reference that :func:`parse` is tested against)."""
+    independent reader that :func:`parse` is tested against)."""
     builder = _TreeBuilder()
     builder.feed(_trim_cut_tag(html))
     builder.close()
@@ -163,7 +163,7 @@ def parse(html: str) -> Element:
     """Parse a page leniently and return the document node.
 
     A regex tokenizer (the tokens of each stretch found in one C-level pass)
-    building the same tree as :func:`parse_reference`, several times faster
+    building the same tree as :func:`parse_with_stdlib`, several times faster
     on review pages.  Script and style contents are kept as raw text."""
     html = _trim_cut_tag(html)
     root = Element("#document", frozenset(), None)

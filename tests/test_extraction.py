@@ -39,9 +39,9 @@ ODD_MARKUP = [
 ]
 
 
-def test_fast_reader_builds_the_reference_tree():
+def test_fast_reader_builds_the_stdlib_tree():
     for markup in ODD_MARKUP:
-        assert _tree(H.parse(markup)) == _tree(H.parse_reference(markup)), markup
+        assert _tree(H.parse(markup)) == _tree(H.parse_with_stdlib(markup)), markup
 
 
 def test_fast_reader_on_random_markup():
@@ -50,7 +50,7 @@ def test_fast_reader_on_random_markup():
              "&amp;", "<p>", "</p>", "<!-- c -->", "</span>", "<span class=screen_out>", "<em>", "</em>"]
     for _ in range(300):
         markup = "".join(rng.choice(parts) for _ in range(rng.randint(0, 30)))
-        assert _tree(H.parse(markup)) == _tree(H.parse_reference(markup)), markup
+        assert _tree(H.parse(markup)) == _tree(H.parse_with_stdlib(markup)), markup
 
 
 def test_selectors_scope_and_child():

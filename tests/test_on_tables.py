@@ -188,7 +188,7 @@ def _navermap_model(html):
 
     from sightline.functions import html as H
 
-    doc = H.parse_reference(html)
+    doc = H.parse_with_stdlib(html)
     out = []
     for item in H.Selector("li.place_apply_pui.EjjAW").select(doc):
         body = H.Selector("div.pui__vn15t2").select_first(item)
@@ -248,7 +248,7 @@ def test_diningcode_collection_matches_python_rules(spark, data_dir):
             last[place] = (seq, html)
     expected, rejected = set(), set()
     for place, (seq, html) in last.items():
-        doc = H.parse_reference(html)
+        doc = H.parse_with_stdlib(html)
         for pos, item in enumerate(H.Selector(".latter-graph").select(doc)):
             score = H.Selector(".total_score").select_first(item)
             date = H.Selector(".date").select_first(item)
@@ -276,7 +276,7 @@ def test_kakaomap_fields_match_python_rules(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     ratings, contents = {}, {}
     for sid, place, seq, html in _pages(folder, "kakaomap"):
-        doc = H.parse_reference(html)
+        doc = H.parse_with_stdlib(html)
         for pos, item in enumerate(H.Selector("ul.list_review > li").select(doc)):
             grade = H.Selector("span.starred_grade").select_first(item)
             texts = [H.raw_text(s).strip() for s in H.Selector("span.screen_out").select(grade)] if grade is not None else []

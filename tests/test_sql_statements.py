@@ -24,7 +24,7 @@ def _norm(value):
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_equals_reference_sql(spark, data_dir, name, job, sql):
+def test_job_equals_its_sql_statement(spark, data_dir, name, job, sql):
     folder = os.path.join(data_dir, "sf0.01")
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
