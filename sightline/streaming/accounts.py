@@ -56,18 +56,35 @@ CHANGES = T.StructType([
 ])
 
 
-def _current_accounts(spark: SparkSession, base: str, changes: str, emails: DataFrame, before: int) -> DataFrame:
-    """The accounts of ``emails`` as left by every batch before ``before``:
-    the stored account, overridden by the latest change row of earlier
-    batches.  Only the batch's emails are looked up, so a batch touching a
-    few accounts never reads the whole table into a shuffle."""
-    stored = spark.read.parquet(base).select(*CHANGES.names, F.lit(-1).cast("long").alias("batch_id"))
-    later = read_batches(spark, changes, CHANGES, before=before)
-    state = stored.unionByName(later).join(emails, "email", "left_semi")
+BASES = T.StructType(list(CHANGES.fields) + [T.StructField("upto", T.LongType())])
+
+
+def _state(spark: SparkSession, root: str, before: int | None) -> DataFrame:
+    """Account state rows (with ``batch_id``) seen by a batch ``before``: the
+    latest base written before it (the stored accounts, ``upto=-1``, or a
+    compaction of the changes up to some batch) and the changes of the later
+    batches before it."""
+    bases = spark.read.schema(BASES).parquet(f"{root}/stored")
+    if before is not None:
+        bases = bases.where(F.col("upto") < before)
+    upto = bases.agg(F.max("upto")).first()[0]
+    base = bases.where(F.col("upto") == upto).select(*CHANGES.names, F.lit(upto).cast("long").alias("batch_id"))
+    later = read_batches(spark, f"{root}/changes", CHANGES, before=before).where(F.col("batch_id") > upto)
+    return base.unionByName(later)
+
+
+def _latest(state: DataFrame) -> DataFrame:
     latest = state.groupBy("email").agg(F.max_by(F.struct(*CHANGES.names), "batch_id").alias("s")).select("s.*")
     return latest.where("exists").select(*ACCOUNTS.names)
 
 
+def _current_accounts(spark: SparkSession, root: str, emails: DataFrame, before: int) -> DataFrame:
+    """The accounts of ``emails`` as left by every batch before ``before``.
+    Only the batch's emails are looked up, so a batch touching a few accounts
+    never reads the whole table into a shuffle."""
+    return _latest(_state(spark, root, before).join(emails, "email", "left_semi"))
+
+
 def account_request_batch(requests: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(outcomes, changed accounts with ``exists``) of one micro-batch of
     distinct raw requests, applied in arrival order to ``accounts``."""
@@ -92,15 +109,15 @@ def stream_account_requests(spark: SparkSession, tables_dir: str, work_dir: str
     is the stored one overridden by its latest change (see
     :func:`current_account_table`)."""
     root = work_dir or new_work_dir(spark, "stream-accounts")
-    outcomes_root, changes_root, base = f"{root}/outcomes", f"{root}/changes", f"{root}/stored"
-    if read_if_present(spark, base) is None:
+    outcomes_root, changes_root = f"{root}/outcomes", f"{root}/changes"
+    if read_if_present(spark, f"{root}/stored") is None:
         stored = S.load_account_store(spark, tables_dir).select(*ACCOUNTS.names, F.lit(True).alias("exists"))
-        stored.write.parquet(base)
+        stored.write.parquet(f"{root}/stored/upto=-1")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch, "request-batch")
         emails = S.validate_requests(batch).where("valid").select("email").distinct()
-        accounts = _current_accounts(spark, base, changes_root, emails, batch_id)
+        accounts = _current_accounts(spark, root, emails, batch_id)
         outcomes, changes = account_request_batch(batch, accounts)
         write_batch(outcomes, outcomes_root, batch_id)
         write_batch(changes, changes_root, batch_id)
@@ -113,10 +130,20 @@ def stream_account_requests(spark: SparkSession, tables_dir: str, work_dir: str
 
 def current_account_table(spark: SparkSession, work_dir: str) -> DataFrame:
     """The account table as the request stream in ``work_dir`` left it."""
-    stored = spark.read.parquet(f"{work_dir}/stored").select(*CHANGES.names, F.lit(-1).cast("long").alias("batch_id"))
+    return _latest(_state(spark, work_dir, None))
+
+
+def compact_account_state(spark: SparkSession, work_dir: str) -> int:
+    """Fold the changes written so far into a new base (``upto=<last batch>``)
+    so later batches read one base and only newer changes.  Nothing is
+    removed; returns the last batch folded in (-1 when there was none)."""
     changes = read_batches(spark, f"{work_dir}/changes", CHANGES)
-    latest = stored.unionByName(changes).groupBy("email").agg(F.max_by(F.struct(*CHANGES.names), "batch_id").alias("s"))
-    return latest.select("s.*").where("exists").select(*ACCOUNTS.names)
+    last = changes.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return -1
+    merged = _latest(_state(spark, work_dir, last + 1)).withColumn("exists", F.lit(True))
+    merged.write.mode("errorifexists").parquet(f"{work_dir}/stored/upto={last}")
+    return last
 
 
 CLEAN = ACCOUNT_REQUESTS

@@ -93,6 +93,8 @@ def test_account_stream_follows_arrival_order(spark, tmp_path):
     work = str(tmp_path / "work")
     write_table(spark, stream_dir, "account_requests", by_arrival[:6], "account_requests-1.parquet")
     SA.stream_account_requests(spark, str(stream_dir), work)
+    # fold the first batches' changes into a new base before the rest arrives
+    SA.compact_account_state(spark, work)
     write_table(spark, stream_dir, "account_requests", by_arrival[6:] + by_arrival[:2], "account_requests-2.parquet")
     got = SA.stream_account_requests(spark, str(stream_dir), work).collect()
     assert len(got) == len(rows)
