@@ -49,8 +49,6 @@ def work_root(spark: SparkSession) -> str:
     reachable from other executors."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
-        if root.startswith("file:"):
-            root = root[len("file:"):]
         spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
