@@ -37,6 +37,8 @@ KEPT_WORDS = 300_000
 FAULT, FINE, ABSTAINS = 1, 0, -1
 PEOPLE_RIGHT = 0.98
 LEAST_WORDS = 10
+#: Lengths of the word beginnings that are features.
+STEMS = (4, 5, 6, 7)
 TARGETS = ("junk", "abuse")
 #: English words of insult, as nouns and as adjectives.
 INSULTING_NOUNS = frozenset("idiot moron clown loser scum trash imbecile dumbass bastard bitch asshole retard scumbag".split())
@@ -107,9 +109,10 @@ def estimate(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.
 
 
 def word_features(word: bytes) -> tuple[int, ...]:
-    """Buckets of a word and, if it is longer, of its first four characters."""
+    """Buckets of a word and of its first characters, which hold its stem."""
     text = word.decode("utf-8", "replace").strip(".,;:!?\"'()|#$%&*")
-    return tuple(crc32(x.encode()) % BUCKETS for x in {f"w {text}", f"b {text[:4]}"} if len(text) > 3)
+    names = {f"w {text}", *(f"b {text[:n]}" for n in STEMS if len(text) > n)} if len(text) > 3 else ()
+    return tuple(crc32(name.encode()) % BUCKETS for name in names)
 
 
 def style_features(shares: tuple[float, ...]) -> set[int]:
