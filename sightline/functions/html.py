@@ -113,12 +113,12 @@ class _TreeBuilder(HTMLParser):
         self._joinable = False
 
 
-_CUT_TAG = re.compile(r"<[A-Za-z/!?][^>]*\Z")
-
-
 def _trim_cut_tag(html: str) -> str:
-    cut = _CUT_TAG.search(html, max(0, len(html) - 4096))
-    return html[: cut.start()] if cut is not None else html
+    """``html`` without the tag that its end cuts off, if any."""
+    for m in _TOKENS.finditer(html):
+        if m[6] and not m[8]:
+            return html[: m.start()]
+    return html
 
 
 def parse_with_stdlib(html: str) -> Element:
@@ -130,22 +130,24 @@ def parse_with_stdlib(html: str) -> Element:
     return builder.root
 
 
-# Markup tokens outside script/style: 1 a text run, 2-4 a start or end tag
-# (slash, name, attributes, which may hold quoted '>'), 5 a '<' that starts
-# no tag (kept as text).  Comments, declarations and processing
-# instructions match with no group set.
+# What stands in a tag after its name.  Quotes count only where a value begins;
+# the possessive form never goes back, however long or broken a tag is.
+_ATTRS = r"""((?:[^>"'=]+|=\s*+(?:"[^"]*"|'[^']*')?|["'])*+)"""
+
+# Markup tokens: 1 a text run, 2-4 a script or style element (name, attributes,
+# raw text), 5-8 a start or end tag (slash, name, attributes, and the closing
+# '>', which a tag cut off by the end of the page lacks), 9 a '<' that starts no
+# tag (kept as text).  Comments, declarations and processing instructions match
+# with no group set.
 _TOKENS = re.compile(
     r"([^<]+)"
     r"|<!--.*?(?:--!?>|\Z)"
-    r"|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?][^>]*>"
+    r"|<((?i:script|style))(?=[\s/>])" + _ATTRS + r">(.*?)(?:</(?i:\2)\s*>|\Z)"
+    r"|<(/?)([A-Za-z][^\s/>]*)" + _ATTRS + r"(>|\Z)"
+    r"|<[!?/][^>]*(?:>|\Z)"
     r"|(<)",
     re.S,
 )
-# script and style hold raw text up to their end tag
-_RAW_ELEMENT = re.compile(
-    r"<(script|style)\b((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>(.*?)(</\1\s*>|\Z)", re.S | re.I
-)
 _CLASS_ATTR = re.compile(r"""(?:^|[\s/])class\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'=<>`]+))""", re.I)
 
 
@@ -165,7 +167,6 @@ def parse(html: str) -> Element:
     A regex tokenizer (the tokens of each stretch found in one C-level pass)
     building the same tree as :func:`parse_with_stdlib`, several times faster
     on review pages.  Script and style contents are kept as raw text."""
-    html = _trim_cut_tag(html)
     root = Element("#document", frozenset(), None)
     root.order = 0
     elements = [root]
@@ -191,7 +192,7 @@ def parse(html: str) -> Element:
 
     def feed(chunk: str) -> None:
         text_open = False  # the last child of the current node is growing text
-        for text, closing, name, attrs, stray in _TOKENS.findall(chunk):
+        for text, raw, raw_attrs, raw_text, closing, name, attrs, end, stray in _TOKENS.findall(chunk):
             if text or stray:
                 piece = text or stray
                 if "&" in piece:
@@ -204,8 +205,15 @@ def parse(html: str) -> Element:
                     text_open = True
                 continue
             text_open = False
-            if not name:
-                continue  # comment, declaration or processing instruction
+            if raw:
+                node = open_element(raw.lower(), raw_attrs)
+                if raw_text:
+                    node.children.append(raw_text)
+                if stack[-1] is node:
+                    close_from(len(stack) - 1)
+                continue
+            if not end:
+                continue  # comment, declaration, processing instruction or cut tag
             tag = name.lower()
             if closing:
                 top = stack[-1]
@@ -220,18 +228,7 @@ def parse(html: str) -> Element:
             else:
                 open_element(tag, attrs)
 
-    pos = 0
-    for m in _RAW_ELEMENT.finditer(html):
-        if m.start() > pos:
-            feed(html[pos : m.start()])
-        node = open_element(m.group(1).lower(), m.group(2))
-        if m.group(3):
-            node.children.append(m.group(3))
-        if m.group(4) and stack[-1] is node:
-            close_from(len(stack) - 1)
-        pos = m.end()
-    if pos < len(html):
-        feed(html[pos:])
+    feed(html)
     close_from(0)  # elements still open end at the end of the page
     return root
 

@@ -97,7 +97,9 @@ def python_float_repr(c: Column) -> Column:
     """Shortest round-trip text of a double, as Python's ``repr(float)``
     prints it for ordinary ratings: ``4.0``, ``4.5``, ``1e+16``, ``nan``."""
     text = c.cast("string")
-    plain = F.when(text.rlike("^-?[0-9]+$"), F.concat(text, F.lit(".0"))).otherwise(text)
+    # Spark writes 1.0E7 and 5.0E-4 where Python writes plain decimals
+    digits = F.regexp_replace(text.try_cast("decimal(38,21)").cast("string"), r"(\.[0-9]+?)0+$", "$1")
+    plain = F.when(text.contains("E"), digits).when(text.rlike("^-?[0-9]+$"), F.concat(text, F.lit(".0"))).otherwise(text)
     return (
         F.when(c.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(c), F.lit("nan"))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightline.operators.keyed import attach
-from sightline.operators.materialize import materialize
+from sightline.operators.materialize import write_through
 from sightline.operators.scan import DEFAULT_BLOCK_WIDTH, Agg, prefix_scan
 
 # Response codes and messages of the account service, exactly as it sends them.
@@ -194,7 +194,7 @@ def replay(
     Returns (outcomes: seq, op, email, status, code, message, username; the
     account table afterwards)."""
     block = block if block is not None else seq_block(order)
-    steps = materialize(_replay_steps(requests, accounts, order, list(tie_breakers), block), "replay")
+    steps = write_through(_replay_steps(requests, accounts, order, list(tie_breakers), block), "replay")
     op = F.col("op")
     code, msg = _code_message([
         ((op == "login") & ~F.col("existed"), LOGIN_UNKNOWN),

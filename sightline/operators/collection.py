@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightline.operators.keyed import attach
-from sightline.operators.materialize import materialize, write_through
+from sightline.operators.materialize import write_through
 from sightline.operators.scan import DEFAULT_BLOCK_WIDTH, Agg, prefix_scan
 
 ROW_TARGET = 500  # kakaomap collection stops once this many reviews are held
@@ -85,7 +85,7 @@ def capture_walk(
         ],
         block_width=block_width,
     )
-    c = materialize(c.withColumn("held_before", F.col("running_total") - F.col("n_new")), "walk-positions")
+    c = write_through(c.withColumn("held_before", F.col("running_total") - F.col("n_new")), "walk-positions")
     skip = F.col("held_before") >= F.lit(target) if target is not None else F.lit(False)
     if patience is None:
         stalls = None

@@ -2,28 +2,19 @@
 
 A DataFrame consumed by several branches of one plan is otherwise recomputed
 per branch (column pruning makes the branches differ, so their shuffles are
-not reused).  ``materialize`` marks it for caching (memory, spilling to
-disk): the first branch to need a partition computes it and the others read
-it.  If an executor holding cached blocks is lost, Spark recomputes just
-those partitions from lineage, so the result stays correct.
-
-``write_through`` instead writes the result as Parquet under the shared work
-folder and reads it back: it cuts the lineage, which iterative jobs need so
-that each round starts from stored data rather than from a growing plan.
+not reused).  ``write_through`` writes it as Parquet under the shared work
+folder and reads it back.  Nothing stays in the executors' memory or on their
+disks, branches read only the columns they need, and the lineage is cut, so a
+lost executor costs no recomputation of what came before.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from sightline.session import new_work_dir
 
 
-def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def write_through(df: DataFrame, name: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = new_work_dir(spark, name)

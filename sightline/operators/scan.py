@@ -27,7 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sightline.operators.materialize import materialize
+from sightline.operators.materialize import write_through
 
 DEFAULT_BLOCK_WIDTH = 1 << 16
 
@@ -105,7 +105,7 @@ def prefix_scan(
         d = d.withColumn(vals[a.name], a.value)
 
     if materialize_input:
-        d = materialize(d, "scan")
+        d = write_through(d, "scan")
     base = d
     order_cols = [F.col(order)] + [F.col(t) for t in tie_breakers]
     in_block = Window.partitionBy(*keys, blk).orderBy(*order_cols)

@@ -84,18 +84,13 @@ CAPTURE_COLUMNS = ["snapshot_id", "source", "place_id", "snapshot_seq"]
 def captures(spark: SparkSession, tables_dir: str, sources, extra_columns=()) -> DataFrame:
     """Pages of the given sources with non-null html (copies not yet removed).
 
-    Parsing is CPU-bound; when the scan yields fewer splits than the cluster
-    has cores (a few large row groups), the pages are spread by snapshot_id
-    first.  Large inputs already have more splits than cores and are parsed
-    where they are read."""
+    Reading a page costs far more than moving it, so pages are dealt evenly over
+    the shuffle partitions first, whatever files and row groups hold them."""
     snaps = read_table(spark, tables_dir, "page_snapshots")
     pages = snaps.where(F.col("source").isin(*sources) & F.col("html").isNotNull()).select(
         *CAPTURE_COLUMNS, *extra_columns, "html"
     )
-    cores = spark.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        pages = pages.repartition(cores * 2, "snapshot_id")
-    return pages
+    return pages.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "snapshot_id")
 
 
 def last_captures(pages: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.operators import accounts as A
-from sightline.operators.materialize import materialize
+from sightline.operators.materialize import write_through
 from sightline.operators.scan import Agg, prefix_scan
 from sightline.sources import accounts as S
 
@@ -62,9 +62,9 @@ def replay_log(spark: SparkSession, tables_dir: str, by_arrival: bool = False) -
     distinct request, account table afterwards).  By default requests apply
     in ``seq`` order; ``by_arrival`` applies them as they reached the table
     (``loaded_at``, then ``seq``)."""
-    checked = materialize(S.checked_requests(spark, tables_dir), "requests")
+    checked = write_through(S.checked_requests(spark, tables_dir), "requests")
     valid = checked.where("valid").select(*S.REQUEST_COLUMNS)
-    stored = materialize(_stored(spark, tables_dir), "accounts")
+    stored = write_through(_stored(spark, tables_dir), "accounts")
     if by_arrival:
         block = F.floor(F.unix_micros("loaded_at") / F.lit(3_600_000_000))  # hour blocks of arrival time
         outcomes, table = A.replay(valid, stored, order="loaded_at", tie_breakers=["seq"], block=block)

@@ -58,10 +58,12 @@ def merge_reviews_into_exports(spark: SparkSession, tables_dir: str) -> DataFram
 
 def export_collection_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per kakaomap place with both an export and collected reviews: pairs
-    only in the fresh collection ('added') or only in the export ('gone')."""
+    only in the fresh collection ('added') or only in the export ('gone').  An
+    export may hold no reviews at all."""
     old = _latest_kakaomap_export_rows(spark, tables_dir).select("place_id", "date", "content").distinct()
     new = K.collect_kakaomap_reviews(spark, tables_dir).select("place_id", "date", "content").distinct()
-    places = old.select("place_id").distinct().join(new.select("place_id").distinct(), "place_id")
+    exported = X.latest_exports(spark, tables_dir, "kakaomap").select("place_id").distinct()
+    places = exported.join(new.select("place_id").distinct(), "place_id")
     o = old.join(places, "place_id", "left_semi").withColumn("in_old", F.lit(True))
     n = new.join(places, "place_id", "left_semi").withColumn("in_new", F.lit(True))
     both = o.join(n, ["place_id", "date", "content"], "full_outer")

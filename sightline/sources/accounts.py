@@ -49,6 +49,16 @@ class _Pairs(list):
     """A JSON object as its ordered (key, value) pairs, duplicates kept."""
 
 
+def _is_text(value) -> bool:
+    """False for other types and for half surrogate pairs, which JSON can
+    escape but no text can hold."""
+    return isinstance(value, str) and _readable(value) == value
+
+
+def _readable(text: str) -> str:
+    return text.encode("utf-8", "replace").decode()
+
+
 def _store_entry_batches(batches):
     names = STORE_ENTRIES.names
     for batch in batches:
@@ -82,10 +92,11 @@ def _store_entry_batches(batches):
                 if isinstance(value, _Pairs):
                     rec = dict(value)
                     fields = [rec.get(f) for f in ("email", "password", "username")]
-                    strs = [v if isinstance(v, str) else None for v in fields]
-                    emit(row, None, pos, key, "empty" if not value else "object", *strs, all(isinstance(v, str) for v in fields))
+                    strs = [v if _is_text(v) else None for v in fields]
+                    complete = _is_text(key) and None not in strs
+                    emit(row, None, pos, _readable(key), "empty" if not value else "object", *strs, complete)
                 else:
-                    emit(row, None, pos, key, "other", None, None, None, False)
+                    emit(row, None, pos, _readable(key), "other", None, None, None, False)
         idx = pa.array(take, pa.int64())
         arrays = [batch.column(n).take(idx) for n in ("shard_id", "store_path", "saved_at")]
         arrays += [
@@ -182,15 +193,16 @@ def store_bodies(accounts: DataFrame, n_files: int | None = None) -> DataFrame:
     """Render ``accounts`` (email, password, username) as keyed JSON bodies.
 
     Accounts are spread over ``n_files`` files by a hash of the email (by
-    default enough files for at most about ``MAX_ACCOUNTS_PER_FILE`` each), so
-    no single task gathers an unbounded body.  With one file the layout is the
-    original single store, ``users.json``."""
+    default enough files for at most about ``MAX_ACCOUNTS_PER_FILE`` each, so
+    no single task gathers an unbounded body), named alike however many there
+    are.  Asked for one file, the store is the single ``users.json``."""
+    single = n_files == 1
     if n_files is None:
         n_files = max(1, math.ceil(accounts.count() / MAX_ACCOUNTS_PER_FILE))
     shard = F.pmod(F.xxhash64("email"), F.lit(n_files)) if n_files > 1 else F.lit(0)
     path = (
         F.lit(SINGLE_STORE_NAME)
-        if n_files == 1
+        if single
         else F.format_string("users-%05d.json", shard)
     )
     rec = F.struct(F.col("email"), F.col("password"), F.col("username"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sightline.operators import accounts as A
-from sightline.operators.materialize import materialize
+from sightline.operators.materialize import write_through
 from sightline.session import new_work_dir
 from sightline.sources import accounts as S
 from sightline.sources.tables import ACCOUNT_REQUESTS
@@ -115,13 +115,12 @@ def stream_account_requests(spark: SparkSession, tables_dir: str, work_dir: str
         stored.write.parquet(f"{root}/stored/upto=-1")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch, "request-batch")
+        batch = write_through(batch, "request-batch")
         emails = S.validate_requests(batch).where("valid").select("email").distinct()
         accounts = _current_accounts(spark, root, emails, batch_id)
         outcomes, changes = account_request_batch(batch, accounts)
         write_batch(outcomes, outcomes_root, batch_id)
         write_batch(changes, changes_root, batch_id)
-        batch.unpersist()
 
     stream = read_stream(spark, tables_dir, "account_requests").dropDuplicates(["seq"])
     run_until_caught_up(stream.writeStream.foreachBatch(process), f"{root}/checkpoint")

@@ -14,13 +14,16 @@ the state tables.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sightline.operators import sites
 from sightline.operators.keyed import attach
-from sightline.operators.materialize import materialize
+from sightline.operators.materialize import write_through
 from sightline.operators.scan import Agg, prefix_scan
 from sightline.session import new_work_dir
 from sightline.sources.tables import REVIEW_SOURCES
@@ -52,7 +55,7 @@ def kakaomap_review_batch(pages: DataFrame, emitted: DataFrame) -> DataFrame:
     pages = pages.where((F.col("source") == "kakaomap") & F.col("html").isNotNull()).select(*PAGE_COLUMNS)
     items = sites.site_items(pages, "kakaomap").where(F.col("item_pos").isNotNull() & (F.col("content") != ""))
     keys = ["place_id", "date", "content"]
-    first = materialize(_arrival_first(items, keys), "batch-first-sightings")  # read twice below
+    first = write_through(_arrival_first(items, keys), "batch-first-sightings")  # read twice below
     # only the places in this batch matter: the (small) place set filters the
     # ever-growing emitted table before it is shuffled
     relevant = emitted.select(*keys).join(first.select("place_id").distinct(), "place_id", "left_semi")
@@ -112,14 +115,16 @@ def progress_batch(pages: DataFrame, done: DataFrame, seen: DataFrame) -> tuple[
         for s in REVIEW_SOURCES
     ]
     # read by two branches (capture counts and first sightings): parse once
-    items = materialize(frames[0].unionByName(frames[1]).unionByName(frames[2]), "progress-items")
+    items = write_through(frames[0].unionByName(frames[1]).unionByName(frames[2]), "progress-items")
     caps = items.groupBy("snapshot_id", "source", "place_id", "snapshot_seq", "loaded_at").agg(
         F.max("n_items").cast("int").alias("n_items")
     )
     keys = ["source", "place_id", "date", "content"]
     reviews = items.where(F.col("item_pos").isNotNull() & (F.col("content") != ""))
     first = reviews.groupBy(*keys).agg(F.min(F.struct("loaded_at", "snapshot_seq", "snapshot_id")).alias("f"))
-    new = first.join(seen.select(*keys), keys, "left_anti")
+    # reviews without a date count as seen too, so nulls have to match
+    known = seen.select(*[F.col(k).alias(f"seen_{k}") for k in keys])
+    new = first.join(known, reduce(and_, [F.col(k).eqNullSafe(F.col(f"seen_{k}")) for k in keys]), "left_anti")
     n_new = new.groupBy(F.col("f.snapshot_id").alias("snapshot_id")).agg(F.count(F.lit(1)).cast("int").alias("n_new"))
     caps = caps.join(n_new, "snapshot_id", "left").withColumn("n_new", F.coalesce("n_new", F.lit(0)))
     carried = done.groupBy("source", "place_id").agg(F.max("running_total").alias("carried"))
