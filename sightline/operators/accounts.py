@@ -175,7 +175,7 @@ def _replay_steps(requests: DataFrame, accounts: DataFrame, order: str, tie_brea
     ok = F.when(op == "login", F.col("existed") & (current_pw == F.col("password"))).otherwise(ok_pre)
     return r.select(
         "seq", "op", "email", *[c for c in tie_breakers if c != "seq"], *([order] if order != "seq" else []),
-        "existed", ok.alias("ok"), pw_set.alias("password_set"), un_set.alias("username_set"),
+        "existed", ok.alias("ok"), pw_set.alias("password_set"), un_set.alias("username_set"), current_pw.alias("old_password"),
         F.coalesce(F.col("username_upto"), F.col("stored_username")).alias("current_username"),
         "stored", "stored_password", "stored_username",
     )
@@ -230,6 +230,38 @@ def replay(
     return outcomes, table
 
 
+def history(requests: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Every state each account has had, with valid ``requests`` applied to
+    ``accounts`` in seq order: email, version_no (from 1), password, username,
+    from_seq (null for the stored state) and to_seq (null while it lasts).
+
+    A register opens a state, a delete closes one and a changed password does
+    both.  A state ends at its email's next such request, found by a scan
+    backwards in blocks, since one email may send a large share of them."""
+    op = F.col("op")
+    changes = (op == "register") | (op == "delete") | ((op == "update") & ~F.col("password_set").eqNullSafe(F.col("old_password")))
+    steps = write_through(
+        _replay_steps(requests, accounts, "seq", [], seq_block())
+        .where(F.col("ok") & changes)
+        .select("email", "seq", "stored", (op != "delete").alias("opens"), F.col("password_set").alias("password"), F.col("current_username").alias("username")),
+        "account-changes",
+    )
+    numbered = prefix_scan(steps, ["email"], "seq", [Agg("n_opened", "sum", F.col("opens").cast("int"))], block=seq_block(), materialize_input=False)
+    closed = prefix_scan(
+        numbered.withColumn("back", -F.col("seq")), ["email"], "back",
+        [Agg("to_seq", "last", F.col("seq"), inclusive=False)], block=seq_block("back"),
+    )
+    later = closed.where("opens").select(
+        "email", (F.col("n_opened") + F.col("stored").cast("int")).cast("int").alias("version_no"),
+        "password", "username", F.col("seq").alias("from_seq"), "to_seq",
+    )
+    first_change = steps.groupBy("email").agg(F.min("seq").alias("to_seq"))
+    stored = accounts.join(first_change, "email", "left").select(
+        "email", F.lit(1).alias("version_no"), "password", "username", F.lit(None).cast("long").alias("from_seq"), "to_seq"
+    )
+    return stored.unionByName(later)
+
+
 def invalid_outcomes(checked: DataFrame) -> DataFrame:
     """Outcome rows of requests that failed validation: status failure, code
     422, the reject reason as message; they change nothing."""

@@ -8,14 +8,19 @@ first; invalid requests answer 422 with their reason and change nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightline.operators import accounts as A
 from sightline.operators.materialize import write_through
 from sightline.operators.scan import Agg, prefix_scan
+from sightline.session import work_root
 from sightline.sources import accounts as S
 
+ACCOUNT_VERSIONS = "account-table"  # folder of the saved account tables
+
 
 def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.valid_requests(spark, tables_dir)
@@ -35,26 +40,50 @@ def check_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.check_logins(_valid(spark, tables_dir), _stored(spark, tables_dir))
 
 
+def save_accounts(table: DataFrame) -> DataFrame:
+    """Write an account table as a new version in the shared folder, from
+    which a later run can start (``saved_accounts``); earlier versions stay."""
+    spark = table.sparkSession
+    path = f"{work_root(spark)}/{ACCOUNT_VERSIONS}/version={time.time_ns()}"
+    table.select("email", "password", "username").write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def saved_accounts(spark: SparkSession) -> DataFrame:
+    """The account table as last saved."""
+    versions = spark.read.parquet(f"{work_root(spark)}/{ACCOUNT_VERSIONS}")
+    return spark.read.parquet(max(file.rpartition("/")[0] for file in versions.inputFiles()))
+
+
 def register_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Outcomes of applying all valid registers as one batch."""
-    return A.register(_valid(spark, tables_dir), _stored(spark, tables_dir))[0]
+    """Outcomes of applying all valid registers as one batch; the new account
+    table is saved."""
+    outcomes, table = A.register(_valid(spark, tables_dir), _stored(spark, tables_dir))
+    save_accounts(table)
+    return outcomes
 
 
 def update_passwords(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Outcomes of applying all valid password updates as one batch."""
-    return A.update_passwords(_valid(spark, tables_dir), _stored(spark, tables_dir))[0]
+    """Outcomes of applying all valid password updates as one batch; the new
+    account table is saved."""
+    outcomes, table = A.update_passwords(_valid(spark, tables_dir), _stored(spark, tables_dir))
+    save_accounts(table)
+    return outcomes
 
 
 def delete_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Outcomes of applying all valid deletes as one batch."""
-    return A.delete(_valid(spark, tables_dir), _stored(spark, tables_dir))[0]
+    """Outcomes of applying all valid deletes as one batch; the new account
+    table is saved."""
+    outcomes, table = A.delete(_valid(spark, tables_dir), _stored(spark, tables_dir))
+    save_accounts(table)
+    return outcomes
 
 
 def upsert_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored accounts with every valid register's row merged in, last write
-    winning unconditionally."""
+    winning unconditionally; saved as the new account table."""
     rows = _valid(spark, tables_dir).where(F.col("op") == "register").select("seq", "email", "password", "username")
-    return A.upsert(_stored(spark, tables_dir), rows)
+    return save_accounts(A.upsert(_stored(spark, tables_dir), rows))
 
 
 def replay_log(spark: SparkSession, tables_dir: str, by_arrival: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -83,6 +112,63 @@ def account_table_after_replay(spark: SparkSession, tables_dir: str) -> DataFram
     return replay_log(spark, tables_dir)[1]
 
 
+def account_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state each account has had through the request log, with the
+    requests that opened and closed it.  States still open are the account table
+    after the log, which is saved."""
+    states = write_through(A.history(_valid(spark, tables_dir), write_through(_stored(spark, tables_dir), "accounts")), "history")
+    save_accounts(states.where(F.col("to_seq").isNull()))
+    return states
+
+
+SESSION_GAP_S = 30 * 60  # so long a quiet ends a session
+
+
+def account_request_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each email's valid requests in sessions that 30 minutes of quiet
+    separate, with counts per operation.
+
+    Requests of one email in the same half hour of the clock always share a
+    session, so they are counted together first.  What is then put in order per
+    email is one row a half hour at most, however many requests it sends."""
+    sent = F.col("sent_at")
+    kinds = [F.count(F.when(F.col("op") == op, F.lit(1))).alias(f"n_{op}") for op in S.OPERATIONS]
+    half_hours = (
+        _valid(spark, tables_dir)
+        .groupBy("email", F.floor(F.unix_micros(sent) / F.lit(SESSION_GAP_S * 1_000_000)).alias("half_hour"))
+        .agg(F.min(sent).alias("first"), F.max(sent).alias("last"), *kinds)
+    )
+    in_order = Window.partitionBy("email").orderBy("half_hour")
+    quiet = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    starts = half_hours.withColumn("starts", F.coalesce(quiet >= SESSION_GAP_S * 1_000_000, F.lit(True)).cast("int"))
+    sessions = starts.withColumn("session", F.sum("starts").over(in_order))
+    counts = [f"n_{op}" for op in S.OPERATIONS]
+    return (
+        sessions.groupBy("email", "session")
+        .agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"), *[F.sum(c).alias(c) for c in counts])
+        .select("email", "session_start", "session_end", *counts, sum(F.col(c) for c in counts).alias("n_requests"))
+    )
+
+
+# The same sessions in DuckDB, request by request.
+ACCOUNT_REQUEST_SESSIONS_SQL = f"""
+WITH valid AS (
+  SELECT v.email, v.op, v.seq, r.sent_at FROM ({S.VALIDATED_REQUESTS_SQL}) v
+  JOIN (SELECT DISTINCT seq, sent_at FROM account_requests) r USING (seq) WHERE v.valid
+),
+gaps AS (
+  SELECT *, sent_at - lag(sent_at) OVER (PARTITION BY email ORDER BY sent_at, seq) < INTERVAL 30 MINUTE AS goes_on FROM valid
+),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE goes_on IS NOT TRUE) OVER (PARTITION BY email ORDER BY sent_at, seq) AS session FROM gaps
+)
+SELECT email, min(sent_at) AS session_start, max(sent_at) AS session_end,
+  count(*) FILTER (WHERE op = 'login') AS n_login, count(*) FILTER (WHERE op = 'register') AS n_register,
+  count(*) FILTER (WHERE op = 'update') AS n_update, count(*) FILTER (WHERE op = 'delete') AS n_delete, count(*) AS n_requests
+FROM numbered GROUP BY email, session
+"""
+
+
 def account_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts inserted, deleted or changed by the log."""
     before = _stored(spark, tables_dir).select("email", F.col("password").alias("p0"), F.col("username").alias("u0"))

@@ -45,7 +45,7 @@ def collect_and_export(
     version = _version(out_dir)
     reviews = R.collect_reviews(spark, tables_dir, sources, all_sources)
     reviews.write.parquet(f"{version}/reviews")
-    X.write_csv_files(X.render_csv_bodies(reviews), f"{version}/csv")
+    X.write_review_files(X.render_csv_bodies(reviews), f"{version}/csv")
     chosen = set(R.sites.REVIEW_SOURCES_ORDER) if all_sources else set(sources)
     if "diningcode" in chosen:
         R.reject_malformed_diningcode_items(spark, tables_dir).write.parquet(f"{version}/rejects/diningcode")
@@ -77,15 +77,14 @@ def replay_and_save(spark: SparkSession, tables_dir: str, out_dir: str, store_fi
 
 def merge_exports(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
     """Latest kakaomap exports merged with a fresh collection, as new CSV
-    files (never over the files being read)."""
+    files (never over the files being read): the export's rows in their order,
+    then the new ones in theirs."""
     version = _version(out_dir)
-    merged = reports.merge_reviews_into_exports(spark, tables_dir)
-    rows = merged.select(
-        F.lit("kakaomap").alias("source"), "place_id",
-        F.when(F.col("origin") == "export", F.lit(0)).otherwise(F.lit(1)).cast("long").alias("snapshot_seq"),
-        F.lit(0).alias("item_pos"), "rating", "date", "content",
+    reports.merged_export_rows(spark, tables_dir).write.parquet(f"{version}/merged")
+    rows = spark.read.parquet(f"{version}/merged").select(
+        F.lit("kakaomap").alias("source"), "*", (F.col("origin") != "export").alias("added"),
         *[F.lit(None).cast("string").alias(c) for c in ("visit_time", "reservation", "wait_time")],
     )
-    merged.write.parquet(f"{version}/merged")
-    X.write_csv_files(X.render_csv_bodies(rows), f"{version}/csv")
+    bodies = X.render_csv_bodies(rows, order=("added", "row_no", "snapshot_seq", "item_pos"))
+    X.write_review_files(bodies, f"{version}/csv")
     return version

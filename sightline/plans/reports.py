@@ -15,11 +15,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sightline.functions.text import is_finite, py_float, py_strip
+from sightline.functions.text import PY_WHITESPACE_CLASS, is_finite, py_float, py_strip
 from sightline.operators import sites
+from sightline.operators.materialize import write_through
 from sightline.plans import kakaomap as K
 from sightline.plans import reviews as R
 from sightline.plans.accounts import utc_day
+from sightline.session import new_work_dir
 from sightline.sources import accounts as S
 from sightline.sources import exports as X
 from sightline.sources.tables import REVIEW_SOURCES, read_table
@@ -32,6 +34,28 @@ def export_reviews_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.render_csv_bodies(R.collect_all_reviews(spark, tables_dir))
 
 
+def publish_review_files(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Save every captured place's review file, with the header alone where
+    nothing was collected, and list the saved files as read back, each with the
+    place's latest earlier export and whether its text differs from that.
+
+    Files go below ``target_dir``, by default a new folder in the shared one."""
+    snaps = read_table(spark, tables_dir, "page_snapshots")
+    places = (
+        snaps.where(F.col("source").isin(*REVIEW_SOURCES) & F.col("html").isNotNull()).select("source", "place_id").distinct()
+    )
+    collected = export_reviews_csv(spark, tables_dir).select("source", "place_id", "body")
+    bodies = places.join(collected, ["source", "place_id"], "left").select(
+        "source", "place_id", X.csv_file_name(F.col("source")).alias("file_name"),
+        F.coalesce(F.col("body"), X.csv_start(F.col("source"))).alias("body"),
+    )
+    saved = X.write_review_files(bodies, target_dir or new_work_dir(spark, "published-reviews"))
+    return saved.join(X.latest_export_digests(spark, tables_dir), ["source", "place_id"], "left").select(
+        "source", "place_id", "file_name", "n_rows", "n_bytes", "last_export_id",
+        (~F.col("sha256").eqNullSafe(F.col("last_sha256"))).alias("changed"),
+    )
+
+
 load_review_exports = X.load_review_exports
 
 
@@ -41,19 +65,27 @@ def _latest_kakaomap_export_rows(spark: SparkSession, tables_dir: str) -> DataFr
     return rows.select("place_id", "row_no", "rating", "date", "content")
 
 
-def merge_reviews_into_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+def merged_export_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest kakaomap export per place plus newly collected reviews whose
     (date, content) it lacks; within the export a repeated pair keeps its
-    first row."""
+    first row.  ``row_no``, ``snapshot_seq`` and ``item_pos`` say where a row
+    stood in the export or on the captured pages."""
     old = (
         _latest_kakaomap_export_rows(spark, tables_dir)
         .groupBy("place_id", "date", "content")
-        .agg(F.min_by("rating", "row_no").alias("rating"))
+        .agg(F.min_by("rating", "row_no").alias("rating"), F.min("row_no").alias("row_no"))
         .withColumn("origin", F.lit("export"))
     )
-    new = K.collect_kakaomap_reviews(spark, tables_dir).select("place_id", "date", "content", "rating")
+    new = K.collect_kakaomap_reviews(spark, tables_dir).select(
+        "place_id", "date", "content", "rating", "snapshot_seq", "item_pos"
+    )
     added = new.join(old.select("place_id", "date", "content"), ["place_id", "date", "content"], "left_anti")
-    return old.unionByName(added.withColumn("origin", F.lit("collected")))
+    return old.unionByName(added.withColumn("origin", F.lit("collected")), allowMissingColumns=True)
+
+
+def merge_reviews_into_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The merged review set of every kakaomap place, with each row's origin."""
+    return merged_export_rows(spark, tables_dir).select("place_id", "date", "content", "rating", "origin")
 
 
 def export_collection_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,21 +184,23 @@ _DOTTED = "^([0-9]{4})\\.([0-9]{2})\\.([0-9]{2})\\."  # 2024.03.05.
 _KOREAN = "^([0-9]{4})년 ([0-9]{1,2})월 ([0-9]{1,2})일"  # 2024년 3월 5일
 
 
-def display_month(date_text) -> "F.Column":
-    """'YYYY-MM' of a display date that names a real day, else null."""
+def display_day(date_text) -> "F.Column":
+    """The real calendar day that a display date names in full, else null."""
     d = py_strip(date_text)
     parts = []
     for pattern in (_DOTTED, _KOREAN):
         parts.append([F.regexp_extract(d, pattern, i) for i in (1, 2, 3)])
     dotted = d.rlike(_DOTTED)
     korean = d.rlike(_KOREAN)
-    y = F.when(dotted, parts[0][0]).when(korean, parts[1][0]).cast("int")
-    m = F.when(dotted, parts[0][1]).when(korean, parts[1][1]).cast("int")
-    day = F.when(dotted, parts[0][2]).when(korean, parts[1][2]).cast("int")
-    month_ok = m.between(1, 12)
-    first = F.when(month_ok, F.make_date(y, m, F.lit(1)))
-    real = month_ok & (day >= 1) & (day <= F.dayofmonth(F.last_day(first)))
-    return F.when(real, F.format_string("%04d-%02d", y, m))
+    y, m, day = [F.when(dotted, parts[0][i]).when(korean, parts[1][i]).cast("int") for i in range(3)]
+    first = F.when(m.between(1, 12), F.make_date(y, m, F.lit(1)))
+    return F.when((day >= 1) & (day <= F.dayofmonth(F.last_day(first))), F.date_add(first, day - 1))
+
+
+def display_month(date_text) -> "F.Column":
+    """'YYYY-MM' of a display date that names a real day, else null."""
+    day = display_day(date_text)
+    return F.when(day.isNotNull(), F.format_string("%04d-%02d", F.year(day), F.month(day)))
 
 
 def reviews_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,6 +226,77 @@ def navermap_visit_tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame
     return counts.select("kind", "value", "n", (F.col("n") / total).alias("share"))
 
 
+TOP_WORDS = 10
+LEAST_REVIEWS_WITH_WORD = 2
+
+
+def place_distinctive_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that most set each place's reviews apart: the number of its
+    reviews with the word times ln(places with any word / places with this word).
+
+    Words are counted per place first; what follows moves one row a place and
+    word, not one a review."""
+    rows = R.collect_all_reviews(spark, tables_dir)
+    words = F.array_distinct(F.split("content", f"{PY_WHITESPACE_CLASS}+"))
+    per_place = write_through(
+        rows.select("source", "place_id", F.explode(words).alias("word"))
+        .where(F.col("word") != "")
+        .groupBy("source", "place_id", "word")
+        .agg(F.count(F.lit(1)).alias("n_reviews")),
+        "place-words",
+    )
+    n_all = per_place.select("source", "place_id").distinct().count()
+    places = per_place.groupBy("word").agg(F.count(F.lit(1)).alias("n_places"))
+    score = F.round(F.col("n_reviews") * F.log(F.lit(float(n_all)) / F.col("n_places")), 6)
+    scored = (
+        per_place.where(F.col("n_reviews") >= LEAST_REVIEWS_WITH_WORD).join(places, "word").withColumn("score", score).where("score > 0")
+    )
+    best = Window.partitionBy("source", "place_id").orderBy(F.col("score").desc(), "word")
+    ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= TOP_WORDS)
+    return ranked.select("source", "place_id", "rank", "word", "n_reviews", "n_places", "score")
+
+
+# --- master table ----------------------------------------------------------------
+
+
+def review_master_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every review ever collected or exported, once, with its first readable
+    rating (exports before collections, each in order), its calendar day, where it
+    was found and its place's catalogue data.
+
+    The table is written to the shared folder, and beside it what was left out:
+    broken exports and rejected items, each with the reason."""
+    key = ["source", "place_id", "date", "content"]
+    text = [F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("date", "content")]
+    exported = X.parse_exports(read_table(spark, tables_dir, "review_exports").where(F.col("source").isin(*REVIEW_SOURCES)))
+    old = exported.where(F.col("row_no").isNotNull()).select(
+        "source", "place_id", *text, "rating", "export_id",
+        F.struct(F.lit(False).alias("collected"), F.col("exported_at").alias("at"), F.col("export_id").alias("page"), F.col("row_no").alias("pos")).alias("found"),
+    )
+    new = R.collect_all_reviews(spark, tables_dir).select(
+        "source", "place_id", *text, "rating", F.lit(None).cast("long").alias("export_id"),
+        F.struct(F.lit(True).alias("collected"), F.lit(None).cast("timestamp").alias("at"), F.col("snapshot_seq").alias("page"), F.col("item_pos").alias("pos")).alias("found"),
+    )
+    reviews = _rated(old.unionByName(new)).groupBy(*key).agg(
+        F.min_by("rating_value", F.when(F.col("rating_value").isNotNull(), F.col("found"))).alias("rating"),
+        F.count_distinct("export_id").alias("n_exports"),
+        F.max("found.collected").alias("collected"),
+    )
+    places = read_table(spark, tables_dir, "places").select("source", "place_id", py_strip(F.col("place_name")).alias("place_name"), "district")
+    left_out = X.export_problems(spark, tables_dir).select(
+        F.lit("export").alias("kind"), "source", "place_id", F.col("export_id").alias("found_in"), "reason"
+    ).unionByName(
+        R.reject_malformed_diningcode_items(spark, tables_dir).select(
+            F.lit("item").alias("kind"), F.lit("diningcode").alias("source"), "place_id", F.col("snapshot_seq").alias("found_in"), "reason"
+        )
+    )
+    write_through(left_out, "review-master-rejects")
+    master = reviews.join(places, ["source", "place_id"], "left").select(
+        *key, "rating", display_day(F.col("date")).alias("review_date"), "n_exports", "collected", "place_name", "district"
+    )
+    return write_through(master, "review-master")
+
+
 # --- sketches ------------------------------------------------------------------
 
 DISTINCT_RSD = 0.01  # HyperLogLog++ relative standard deviation

@@ -16,13 +16,16 @@ is present, so a truncated file yields its complete records and is reported.
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sightline.operators.materialize import write_through
 from sightline.sources.tables import read_table
 
 BOM = "\ufeff"  # byte order mark the collectors put first
@@ -37,42 +40,79 @@ def csv_field(c: Column) -> Column:
     return F.when(text.rlike('[,"\\r\\n]'), quoted).otherwise(text)
 
 
-def render_csv_bodies(reviews: DataFrame) -> DataFrame:
+def csv_file_name(source: Column) -> Column:
+    return F.concat(F.lit("reviews_"), source, F.lit(".csv"))
+
+
+def csv_start(source: Column) -> Column:
+    """Byte order mark and header line of a source's file."""
+    header = F.when(source == "navermap", F.lit(",".join(NAVERMAP_COLUMNS) + "\r\n")).otherwise(
+        F.lit(",".join(SHORT_COLUMNS) + "\n")
+    )
+    return F.concat(F.lit(BOM), header)
+
+
+def render_csv_bodies(reviews: DataFrame, order=("snapshot_seq", "item_pos")) -> DataFrame:
     """One CSV body per (source, place_id) from review rows (source,
-    place_id, snapshot_seq, item_pos, rating as text, date, content, and the
-    navermap visit columns)."""
+    place_id, rating as text, date, content, the navermap visit columns, and
+    the columns of ``order``, by which a file's lines are sorted)."""
     is_naver = F.col("source") == "navermap"
     short_line = F.concat_ws(",", *[csv_field(F.col(c)) for c in SHORT_COLUMNS])
     long_line = F.concat_ws(",", *[csv_field(F.col(c)) for c in NAVERMAP_COLUMNS])
     line = F.when(is_naver, F.concat(long_line, F.lit("\r\n"))).otherwise(F.concat(short_line, F.lit("\n")))
-    lines = reviews.select("source", "place_id", F.struct("snapshot_seq", "item_pos", line.alias("line")).alias("l"))
+    lines = reviews.select("source", "place_id", F.struct(*order, line.alias("line")).alias("l"))
     grouped = lines.groupBy("source", "place_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.array_sort(F.collect_list("l")).alias("ls")
     )
-    header = F.when(
-        F.col("source") == "navermap", F.lit(",".join(NAVERMAP_COLUMNS) + "\r\n")
-    ).otherwise(F.lit(",".join(SHORT_COLUMNS) + "\n"))
-    body = F.concat(F.lit(BOM), header, F.array_join(F.transform("ls", lambda x: x["line"]), ""))
+    body = F.concat(csv_start(F.col("source")), F.array_join(F.transform("ls", lambda x: x["line"]), ""))
     return grouped.select(
-        "source", "place_id", F.concat(F.lit("reviews_"), F.col("source"), F.lit(".csv")).alias("file_name"),
+        "source", "place_id", csv_file_name(F.col("source")).alias("file_name"),
         F.col("n_rows").cast("bigint").alias("n_rows"), body.alias("body"),
     )
 
 
-def write_csv_files(bodies: DataFrame, target_dir: str) -> None:
-    """Write each body under ``target_dir/source=<s>/place_id=<p>/``.
+SAVED_FILES = "source string, place_id string, file_name string, n_rows long, n_bytes long, sha256 string"
+_UNSAFE_IN_PATHS = re.compile(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+
+
+def place_folder(source: str, place_id: str) -> str:
+    """Folder of a place's file below the folder of all review files."""
+    safe = _UNSAFE_IN_PATHS.sub(lambda m: f"%{ord(m[0]):02X}", place_id)
+    return f"source={source}/place_id={safe}"
 
-    ``target_dir`` is a new folder for this run (the jobs give every run its
-    own version folder, so earlier files are never replaced or removed).  The
-    text writer ends every value with its line separator, so each body is
-    written without its last line end and with the source's own separator,
-    giving the exact bytes."""
-    for ending, sources in (("\r\n", ["navermap"]), ("\n", ["diningcode", "kakaomap"])):
-        part = bodies.where(F.col("source").isin(*sources)).select(
-            "source", "place_id", F.expr(f"substring(body, 1, length(body) - {len(ending)})").alias("body")
-        )
-        # the two parts fill disjoint source folders of the same new folder
-        part.write.mode("append").option("lineSep", ending).partitionBy("source", "place_id").text(target_dir)
+
+def write_review_files(bodies: DataFrame, target_dir: str) -> DataFrame:
+    """Save each body (source, place_id, file_name, body) under its own name
+    in its place's folder below ``target_dir``, and list the files as read back:
+    data records, bytes and SHA-256.
+
+    Spark's own writers choose file names themselves, so the tasks write
+    through Arrow's file systems (local or shared folders, HDFS, object stores).
+    A file is written whole; a task that runs again writes the same bytes."""
+
+    def save(batches):
+        store, root = pyarrow.fs.FileSystem.from_uri(target_dir)
+        for batch in batches:
+            saved = []
+            for row in batch.to_pylist():
+                folder = f"{root}/{place_folder(row['source'], row['place_id'])}"
+                path = f"{folder}/{row['file_name']}"
+                store.create_dir(folder, recursive=True)
+                with store.open_output_stream(path) as out:
+                    out.write(row["body"].encode("utf-8"))
+                with store.open_input_stream(path) as file:
+                    data = file.read()
+                records, _ = parse_csv_records(data.decode("utf-8").removeprefix(BOM))
+                saved.append((row["source"], row["place_id"], row["file_name"], len(records) - 1, len(data), hashlib.sha256(data).hexdigest()))
+            columns = list(zip(*saved)) or [()] * 6
+            types = [pa.string(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, types)],
+                names=["source", "place_id", "file_name", "n_rows", "n_bytes", "sha256"],
+            )
+
+    files = bodies.select("source", "place_id", "file_name", "body").mapInArrow(save, SAVED_FILES)
+    return write_through(files, "review-files")
 
 
 # --- reading back ----------------------------------------------------------------
@@ -190,3 +230,13 @@ def latest_exports(spark: SparkSession, tables_dir: str, source: str) -> DataFra
     return exports.groupBy("place_id").agg(
         F.max_by("export_id", F.struct("exported_at", "export_id")).alias("export_id")
     )
+
+
+def latest_export_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each place's latest export with a body: its id and its text's SHA-256."""
+    exports = read_table(spark, tables_dir, "review_exports").where(F.col("body").isNotNull())
+    digests = exports.select("source", "place_id", "exported_at", "export_id", F.sha2("body", 256).alias("sha256"))
+    latest = F.max(F.struct("exported_at", "export_id", "sha256")).alias("latest")
+    return digests.groupBy("source", "place_id").agg(latest).select(
+        "source", "place_id", F.col("latest.export_id").alias("last_export_id"), F.col("latest.sha256").alias("last_sha256")
+    )

@@ -21,6 +21,16 @@ PAGE_SNAPSHOTS = T.StructType([
     T.StructField("html", T.StringType()),
 ])
 
+PAGE_REVISITS = T.StructType([
+    T.StructField("revisit_id", T.LongType()),
+    T.StructField("source", T.StringType()),
+    T.StructField("place_id", T.StringType()),
+    T.StructField("request_url", T.StringType()),
+    T.StructField("captured_at", T.TimestampType()),
+    T.StructField("loaded_at", T.TimestampType()),
+    T.StructField("html", T.StringType()),
+])
+
 PLACES = T.StructType([
     T.StructField("place_id", T.StringType()),
     T.StructField("source", T.StringType()),
@@ -59,6 +69,7 @@ REVIEW_EXPORTS = T.StructType([
 
 SCHEMAS = {
     "page_snapshots": PAGE_SNAPSHOTS,
+    "page_revisits": PAGE_REVISITS,
     "places": PLACES,
     "account_store": ACCOUNT_STORE,
     "account_requests": ACCOUNT_REQUESTS,

@@ -115,6 +115,46 @@ def test_random_replay_matches_sequential_model(spark, monkeypatch):
     assert {r.email: (r.password, r.username) for r in table.collect()} == want_state
 
 
+def test_history_gives_the_table_after_any_request(spark, monkeypatch):
+    rng = random.Random(9)
+    emails = [f"u{i}@example.com" for i in range(5)]
+    store = [(e, "p1", "n1") for e in emails[:3]]
+    requests = [
+        (seq, rng.choice(["login", "register", "update", "delete"]), rng.choice(emails), rng.choice(["p1", "p2"]),
+         rng.choice(["p1", "p3"]), rng.choice(["n1", "n2"]))
+        for seq in sorted(rng.sample(range(5_000), 200))
+    ]
+    monkeypatch.setattr(A, "DEFAULT_BLOCK_WIDTH", 97)
+    states = A.history(_requests(spark, requests), _store(spark, store)).collect()
+    for n in range(0, len(requests) + 1, 10):
+        at = requests[n - 1][0] if n else -1
+        now = [r for r in states if (r.from_seq is None or r.from_seq <= at) and (r.to_seq is None or r.to_seq > at)]
+        want = _model(store, requests[:n])[1]
+        assert len(now) == len(want) and {r.email: (r.password, r.username) for r in now} == want
+    for email in emails:
+        mine = sorted((r for r in states if r.email == email), key=lambda r: r.version_no)
+        assert [r.version_no for r in mine] == list(range(1, len(mine) + 1))
+        for a, b in zip(mine, mine[1:]):
+            assert a.to_seq <= b.from_seq
+            assert a.to_seq < b.from_seq or (a.password, a.username) != (b.password, b.username)
+
+
+def test_batch_changes_are_saved(spark, tables):
+    rec = {"email": "a@x.com", "password": "p", "username": "n"}
+    log = [(1, "register", "b@x.com", "q", None, "m"), (2, "update", "a@x.com", None, "new", None), (3, "delete", "a@x.com", None, None, None)]
+    d = tables(
+        account_store=_store_rows([json.dumps({"a@x.com": rec})]),
+        account_requests=[(*r, T0 + timedelta(seconds=r[0]), T0 + timedelta(seconds=r[0])) for r in log],
+    )
+    old, new = ("a@x.com", "p", "n"), ("b@x.com", "q", "m")
+    for job, want in (
+        (P.register_accounts, {old, new}), (P.update_passwords, {("a@x.com", "new", "n")}), (P.delete_accounts, set()),
+        (P.upsert_accounts, {old, new}), (P.account_history, {new}),
+    ):
+        job(spark, d)
+        assert {tuple(r) for r in P.saved_accounts(spark).collect()} == want
+
+
 def _store_rows(bodies):
     return [(i, f"users-{i}.json", b, T0 + timedelta(days=i)) for i, b in enumerate(bodies)]
 

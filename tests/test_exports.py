@@ -2,7 +2,11 @@
 
 import csv
 import io
+from datetime import datetime
 
+from pages import kakaomap_page, page, snapshot
+
+from sightline.plans import jobs, reports
 from sightline.sources import exports as X
 
 
@@ -43,8 +47,6 @@ def test_round_trip_and_truncation(spark, tables):
     cut = bodies[0].body[:-3]
     exports.append((99, bodies[0].source, bodies[0].place_id, bodies[0].file_name, cut, None))
     exports.append((100, "kakaomap", "10000009", "reviews_kakaomap.csv", None, None))
-    from datetime import datetime
-
     d = tables(review_exports=[(*e[:5], datetime(2026, 1, 1)) for e in exports])
     loaded = X.load_review_exports(spark, d).collect()
     by_export = {}
@@ -64,9 +66,59 @@ def test_round_trip_and_truncation(spark, tables):
 
 def test_written_files_are_exact(spark, tmp_path):
     bodies = X.render_csv_bodies(_reviews(spark, ROWS))
-    X.write_csv_files(bodies, str(tmp_path / "out"))
+    saved = {(r.source, r.place_id): r for r in X.write_review_files(bodies, f"file://{tmp_path}/out").collect()}
     for row in bodies.collect():
         folder = tmp_path / "out" / f"source={row.source}" / f"place_id={row.place_id}"
-        parts = [p for p in folder.iterdir() if p.name.startswith("part-")]
-        data = b"".join(p.read_bytes() for p in parts)
+        assert [p.name for p in folder.iterdir()] == [f"reviews_{row.source}.csv"]
+        data = (folder / row.file_name).read_bytes()
         assert data == row.body.encode("utf-8")
+        listed = saved[row.source, row.place_id]
+        assert (listed.n_rows, listed.n_bytes) == (row.n_rows, len(data))
+
+
+def test_published_files(spark, tables, tmp_path):
+    day = datetime(2026, 1, 1)
+    empty = "\ufeffrating,date,content\n"
+    d = tables(
+        page_snapshots=[
+            snapshot(1, "kakaomap", "10000001", 1, kakaomap_page([("4.0", "2024.03.05.", "good, bread")])),
+            snapshot(2, "kakaomap", "a/b", 1, kakaomap_page([])),
+            snapshot(3, "navermap", "1000000001", 1, page("")),
+            snapshot(4, "diningcode", "d000000001", 1, None),
+            snapshot(5, "blogpost", "b1", 1, page("")),
+        ],
+        review_exports=[
+            (1, "kakaomap", "a/b", "reviews_kakaomap.csv", "old", day),
+            (2, "kakaomap", "a/b", "reviews_kakaomap.csv", empty, day),
+            (3, "kakaomap", "a/b", "reviews_kakaomap.csv", None, day),
+            (4, "kakaomap", "10000001", "reviews_kakaomap.csv", empty, day),
+        ],
+    )
+    for _ in range(2):  # a second run leaves the same files
+        rows = {tuple(r) for r in reports.publish_review_files(spark, d, f"{tmp_path}/published").collect()}
+        full = empty + '4.0,2024.03.05.,"good, bread"\n'
+        naver = "\ufeffrating,date,content,visit_time,reservation,wait_time\r\n"
+        assert rows == {
+            ("kakaomap", "10000001", "reviews_kakaomap.csv", 1, len(full.encode()), 4, True),
+            ("kakaomap", "a/b", "reviews_kakaomap.csv", 0, len(empty.encode()), 2, False),
+            ("navermap", "1000000001", "reviews_navermap.csv", 0, len(naver.encode()), None, True),
+        }
+        files = {str(p.relative_to(tmp_path / "published")): p.read_bytes().decode() for p in (tmp_path / "published").rglob("*.csv")}
+        assert files == {
+            "source=kakaomap/place_id=10000001/reviews_kakaomap.csv": full,
+            "source=kakaomap/place_id=a%2Fb/reviews_kakaomap.csv": empty,
+            "source=navermap/place_id=1000000001/reviews_navermap.csv": naver,
+        }
+
+
+def test_merged_files_keep_row_order(spark, tables, tmp_path):
+    body = "\ufeffrating,date,content\n3,2024.01.02.,zebra\n4,2024.01.01.,apple\n"
+    d = tables(
+        page_snapshots=[snapshot(1, "kakaomap", "10000001", 1, kakaomap_page([
+            ("5.0", "2024.02.02.", "young"), ("1.0", "2024.01.02.", "zebra"), ("5.0", "2024.02.01.", "old")]))],
+        review_exports=[(1, "kakaomap", "10000001", "reviews_kakaomap.csv", body, datetime(2026, 1, 1))],
+    )
+    version = jobs.merge_exports(spark, d, str(tmp_path / "merged"))
+    (file,) = (tmp_path / "merged").rglob("reviews_kakaomap.csv")
+    assert version.startswith(str(tmp_path / "merged"))
+    assert file.read_bytes().decode() == body + "5.0,2024.02.02.,young\n5.0,2024.02.01.,old\n"
