@@ -81,8 +81,9 @@ REVIEW_SOURCES_ORDER = ("diningcode", "kakaomap", "navermap")
 CAPTURE_COLUMNS = ["snapshot_id", "source", "place_id", "snapshot_seq"]
 
 
-def captures(spark: SparkSession, tables_dir: str, sources, extra_columns=()) -> DataFrame:
-    """Pages of the given sources with non-null html (copies not yet removed).
+def captures(spark: SparkSession, tables_dir: str, sources, extra_columns=(), last_only: bool = False) -> DataFrame:
+    """Pages of the given sources with non-null html (copies not yet removed);
+    ``last_only`` keeps each place's last capture, chosen before any page moves.
 
     Reading a page costs far more than moving it, so pages are dealt evenly over
     the shuffle partitions first, whatever files and row groups hold them."""
@@ -90,6 +91,8 @@ def captures(spark: SparkSession, tables_dir: str, sources, extra_columns=()) ->
     pages = snaps.where(F.col("source").isin(*sources) & F.col("html").isNotNull()).select(
         *CAPTURE_COLUMNS, *extra_columns, "html"
     )
+    if last_only:
+        pages = last_captures(pages)
     return pages.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "snapshot_id")
 
 
@@ -211,9 +214,7 @@ def _site_table(
     spark: SparkSession, tables_dir: str, source: str, extra_columns, with_empty_pages: bool, materialized: bool,
     last_capture_only: bool = False,
 ) -> DataFrame:
-    pages = captures(spark, tables_dir, [source], extra_columns)
-    if last_capture_only:
-        pages = last_captures(pages)
+    pages = captures(spark, tables_dir, [source], extra_columns, last_capture_only)
     items = site_items(pages, source).dropDuplicates(["snapshot_id", "item_pos"])
     if not with_empty_pages:
         items = items.where(F.col("item_pos").isNotNull())
@@ -255,12 +256,12 @@ def diningcode_items(
 SITE_ITEMS = {"diningcode": diningcode_items, "kakaomap": kakaomap_items, "navermap": navermap_items}
 
 
-def capture_counts(spark: SparkSession, tables_dir: str, sources, extra_columns=()) -> DataFrame:
-    """One row per distinct capture of the given sources with its raw item
-    count (0 for pages without items)."""
+def capture_counts(spark: SparkSession, tables_dir: str, sources, extra_columns=(), last_only: bool = False) -> DataFrame:
+    """One row per distinct capture of the given sources (``last_only``: each
+    place's last) with its raw item count (0 for pages without items)."""
     frames = []
     for source in sources:
-        pages = captures(spark, tables_dir, [source], extra_columns)
+        pages = captures(spark, tables_dir, [source], extra_columns, last_only)
         counted = extract_items(pages, Profile(source, PROFILES[source].item, ()))
         frames.append(
             counted.where(F.col("item_pos").isNull() | (F.col("item_pos") == 0)).select(

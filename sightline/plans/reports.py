@@ -304,10 +304,11 @@ DISTINCT_RSD = 0.01  # HyperLogLog++ relative standard deviation
 
 def approx_distinct_reviews_per_place(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct non-empty review contents per place over all its
-    captures (HyperLogLog++, mergeable partial sketches per task)."""
+    captures (HyperLogLog++, mergeable partial sketches per task).  Copies of a
+    page add nothing distinct, so they stay in and no item is shuffled."""
     frames = []
     for source in REVIEW_SOURCES:
-        items = sites.SITE_ITEMS[source](spark, tables_dir).select("source", "place_id", "content")
+        items = sites.site_items(sites.captures(spark, tables_dir, [source]), source).select("source", "place_id", "content")
         frames.append(items)
     items = frames[0].unionByName(frames[1]).unionByName(frames[2]).where(F.col("content") != "")
     return items.groupBy("source", "place_id").agg(F.approx_count_distinct("content", DISTINCT_RSD).alias("approx_distinct"))

@@ -61,7 +61,7 @@ def choose_captures(counts: DataFrame, min_items: int | None) -> DataFrame:
 def select_capture_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The capture each navermap and diningcode place is collected from."""
     naver = choose_captures(sites.capture_counts(spark, tables_dir, ["navermap"]), NAVERMAP_MIN_ITEMS)
-    dining = choose_captures(sites.capture_counts(spark, tables_dir, ["diningcode"]), None)
+    dining = choose_captures(sites.capture_counts(spark, tables_dir, ["diningcode"], last_only=True), None)
     return naver.unionByName(dining)
 
 

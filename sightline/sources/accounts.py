@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sightline.operators.materialize import write_through
 from sightline.sources.tables import read_table
 
 # --- store files --------------------------------------------------------------
@@ -168,7 +169,7 @@ def store_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def account_store_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count per reason of unloadable files and records, duplicate keys and
     emails usable in more than one file."""
-    entries = parse_store_files(read_table(spark, tables_dir, "account_store"))
+    entries = write_through(parse_store_files(read_table(spark, tables_dir, "account_store")), "store-entries")
     files = entries.where(F.col("file_status").isNotNull()).groupBy(F.col("file_status").alias("reason")).agg(
         F.count(F.lit(1)).alias("n")
     )
