@@ -194,13 +194,15 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> list[Scor
         if len(by_pattern):
             faulty[target] = dict(zip(by_pattern.index, estimate(np.array(list(by_pattern.index)), by_pattern.to_numpy(float)), strict=True))
 
-    chosen = docs.select("doc_id", "text").join(said, "doc_id", "left")
     labelled = F.col("junk").isNotNull()
     number = labels.select("doc_id").distinct().count()
     total = int(counts["count"].sum())
     share = lambda n, of: min(1.0, n / max(1, of))
     part = F.when(labelled, share(sample, number)).otherwise(share(max(0, sample - number), total - number))
-    drawn = chosen.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < part * 1_000_003)
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003))
+    # lots are drawn among ids alone, so that no text moves but those of the sample; it holds about ``sample`` ids at any size
+    ids = docs.select("doc_id").join(said, "doc_id", "left").where(lot < part * 1_000_003).distinct()
+    drawn = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
 
     def features():
         known = Features()
