@@ -23,7 +23,7 @@ SCALE = 64
 QUERY_BLOCK = 1_024
 CANDIDATE_BLOCK = 8_192
 #: So many candidates are scored at once, to keep the score array in fast memory.
-STRIP = 1_024
+STRIP = 256
 
 
 def whole_numbers(vector: Column, scale: int = SCALE) -> Column:
@@ -47,23 +47,49 @@ def dense(vectors: pd.Series, width: int) -> np.ndarray:
 def accumulate(weights: np.ndarray, postings: np.ndarray) -> np.ndarray:
     """Scores of all queries (columns of ``weights``) for all candidates
     (columns of ``postings``), summed one dimension after another."""
-    scores = np.zeros((weights.shape[1], postings.shape[1]), np.int64)
+    scores = np.zeros((weights.shape[1], postings.shape[1]), weights.dtype)
+    part = np.empty_like(scores)
     for weight, posting in zip(weights, postings, strict=True):
         queries = np.flatnonzero(weight)
-        if len(queries) == len(weight):
-            scores += weight[:, None] * posting
+        if 2 * len(queries) > len(weight):  # adding zeros costs less than picking rows
+            scores += np.multiply(weight[:, None], posting, out=part)
         elif len(queries):
             scores[queries] += weight[queries, None] * posting
     return scores
 
 
 def best(scores: np.ndarray, k: int) -> np.ndarray:
-    """Positions of the k highest scores, ties to the earlier position."""
-    if len(scores) <= k:
-        return np.arange(len(scores))
-    least = np.partition(scores, len(scores) - k)[len(scores) - k]
-    above = np.flatnonzero(scores > least)
-    return np.concatenate([above, np.flatnonzero(scores == least)[: k - len(above)]])
+    """For each row the positions of its k highest scores (all, if fewer) in
+    ascending order, ties to the earlier position."""
+    rows, n = scores.shape
+    if n <= k:
+        return np.broadcast_to(np.arange(n), (rows, n))
+    least = np.partition(scores, n - k, axis=1)[:, n - k, None]
+    above, level = scores > least, scores == least
+    room = k - above.sum(axis=1, keepdims=True)
+    return np.nonzero(above | (level & (level.cumsum(axis=1, dtype=np.int32) <= room)))[1].reshape(rows, k)
+
+
+def best_matches(own: np.ndarray, weights: np.ndarray, ids: np.ndarray, postings: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The k best candidates of each query as columns: query, candidate, score.
+    ``ids`` ascend; ``own`` are the queries' ids, which aren't their matches."""
+    most = len(weights) * int(np.abs(weights).max(initial=0)) * int(np.abs(postings).max(initial=0))
+    if most < 2**31:  # all sums fit into the smaller type
+        weights, postings = weights.astype(np.int32), postings.astype(np.int32)
+    no_match = np.iinfo(weights.dtype).min
+    found_ids, found_scores = [], []
+    for at in range(0, len(ids), STRIP):
+        strip = ids[at : at + STRIP]
+        scores = accumulate(weights, postings[:, at : at + STRIP])
+        scores[own[:, None] == strip] = no_match
+        top = best(scores, k)
+        found_ids.append(strip[top])
+        found_scores.append(np.take_along_axis(scores, top, axis=1))
+    names, scores = np.hstack(found_ids), np.hstack(found_scores)
+    top = best(scores, k)
+    names, scores = np.take_along_axis(names, top, axis=1), np.take_along_axis(scores, top, axis=1)
+    query, place = np.nonzero(scores != no_match)
+    return own[query], names[query, place], scores[query, place].astype(np.int64)
 
 
 def search(queries: DataFrame, candidates: DataFrame, k: int = TOP) -> DataFrame:
@@ -84,21 +110,14 @@ def search(queries: DataFrame, candidates: DataFrame, k: int = TOP) -> DataFrame
     right = candidates.select(every(q_blocks).alias("q"), block(c_blocks).alias("c"), "vec_id", "vector")
 
     def score(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        found = [np.empty(0, np.int64)] * 3
         if len(asked) and len(held):
             held = held.sort_values("vec_id", kind="stable")
             width = max(asked["vector"].map(len).max(), held["vector"].map(len).max())
-            weights, postings = dense(asked["vector"], width), dense(held["vector"], width)
-            ids, own = held["vec_id"].to_numpy(), asked["vec_id"].to_numpy()
-            for at in range(0, len(ids), STRIP):
-                strip = ids[at : at + STRIP]
-                scores = accumulate(weights, postings[:, at : at + STRIP])
-                for query, row in zip(own, scores, strict=True):
-                    others = strip != query
-                    row, names = (row, strip) if others.all() else (row[others], strip[others])
-                    top = best(row, k)
-                    found.append(pd.DataFrame({"query_id": query, "vec_id": names[top], "score": row[top]}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+            found = best_matches(
+                asked["vec_id"].to_numpy(), dense(asked["vector"], width), held["vec_id"].to_numpy(), dense(held["vector"], width), k
+            )
+        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), found, strict=True)))
 
     found = left.groupBy("q", "c").cogroup(right.groupBy("q", "c")).applyInPandas(score, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
