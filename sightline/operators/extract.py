@@ -170,3 +170,20 @@ def extract_items(pages: DataFrame, profile: Profile, html_col: str = "html") ->
     Every input column other than ``html_col`` is carried through."""
     out_schema = items_schema(pages.schema, html_col, profile)
     return pages.mapInArrow(_extractor(profile, html_col, out_schema), out_schema)
+
+
+def count_items(pages: DataFrame, rules: dict[str, str], html_col: str = "html") -> DataFrame:
+    """One row per page: its columns but ``html_col``, and ``n_items``, how many
+    items the rule of the page's ``source`` selects.  Sources share one pass."""
+    keep = [fld for fld in pages.schema.fields if fld.name != html_col]
+    out_schema = T.StructType([*keep, T.StructField("n_items", T.IntegerType(), False)])
+
+    def run(batches):
+        selectors = {source: H.Selector(rule) for source, rule in rules.items()}
+        for batch in batches:
+            rows = zip(batch.column("source").to_pylist(), batch.column(html_col).to_pylist(), strict=True)
+            counts = [len(selectors[source].select(H.parse(page))) for source, page in rows]
+            columns = [batch.column(fld.name) for fld in keep]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int32())], names=out_schema.names)
+
+    return pages.mapInArrow(run, out_schema)

@@ -35,7 +35,7 @@ from sightline.functions.text import (
     py_strip,
     remove_one_suffix,
 )
-from sightline.operators.extract import Field, Profile, extract_items
+from sightline.operators.extract import Field, Profile, count_items, extract_items
 from sightline.operators.materialize import write_through
 from sightline.sources.tables import read_table
 
@@ -259,16 +259,6 @@ SITE_ITEMS = {"diningcode": diningcode_items, "kakaomap": kakaomap_items, "naver
 def capture_counts(spark: SparkSession, tables_dir: str, sources, extra_columns=(), last_only: bool = False) -> DataFrame:
     """One row per distinct capture of the given sources (``last_only``: each
     place's last) with its raw item count (0 for pages without items)."""
-    frames = []
-    for source in sources:
-        pages = captures(spark, tables_dir, [source], extra_columns, last_only)
-        counted = extract_items(pages, Profile(source, PROFILES[source].item, ()))
-        frames.append(
-            counted.where(F.col("item_pos").isNull() | (F.col("item_pos") == 0)).select(
-                *CAPTURE_COLUMNS, *extra_columns, "n_items"
-            )
-        )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.dropDuplicates(["snapshot_id"])
+    pages = captures(spark, tables_dir, sources, extra_columns, last_only)
+    counted = count_items(pages, {source: PROFILES[source].item for source in sources})
+    return counted.select(*CAPTURE_COLUMNS, *extra_columns, "n_items").dropDuplicates(["snapshot_id"])
