@@ -10,7 +10,8 @@ and style.  The scorer judges all documents alike, also in languages that no
 word list covers.  This is done twice, for junk and for abuse.
 
 The vote counts are one small row per combination.  The scorer is fitted on at
-most about ``SAMPLE`` documents, preferably labelled ones.
+most about ``SAMPLE`` documents.  At least a quarter of them carry no label by people,
+if the corpus has so many: what the heuristics tell counts at any number of labels.
 """
 
 from __future__ import annotations
@@ -26,7 +27,9 @@ from pyspark.sql.types import ArrayType, BooleanType, DoubleType, IntegerType, S
 
 from sightline.llm.texts import map_texts
 
-SAMPLE = 12_000
+SAMPLE = 16_000
+#: The largest share of the sample that people have labelled, where there are enough others.
+MOST_LABELLED = 0.75
 BUCKETS = 1 << 20
 #: A feature is used if its share among faulty documents is this many standard errors off.
 LEAST_Z = 6.0
@@ -87,21 +90,23 @@ def votes(text: bytes) -> tuple[list[int], list[int]]:
 
 def estimate(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
     """The probability of a fault for each combination of votes (one a row,
-    people's vote first), by expectation maximisation over the labellers' rates
-    of each vote.  People are taken to be right in ``PEOPLE_RIGHT`` of all cases,
-    which ties the estimate to what they mean by a fault."""
-    said = np.stack([patterns == v for v in (FAULT, FINE, ABSTAINS)], axis=2).astype(float)
+    people's vote first), by expectation maximisation over the rates at which
+    heuristics that don't abstain find fault.  A vote by people is right in ``PEOPLE_RIGHT`` of all cases,
+    which ties the estimate to what they mean by a fault; what the heuristics
+    say of the same document raises or lowers that."""
+    said = np.stack([patterns[:, 1:] == v for v in (FAULT, FINE)], axis=2).astype(float)
     by_people = np.array([PEOPLE_RIGHT if v == FAULT else 1 - PEOPLE_RIGHT for v in patterns[:, 0]])
     asked = patterns[:, 0] != ABSTAINS
     faulty = np.where(asked, by_people, np.where((patterns == FAULT).any(axis=1), 0.9, 0.05))
     for _ in range(rounds):
         by_class = []
-        for p, expected, prior in ((faulty, (1.0, 0.2, 0.5), 1), (1 - faulty, (0.05, 1.0, 0.5), 9)):
+        for p, people, expected, prior in ((faulty, by_people, (1.0, 0.2), 1), (1 - faulty, 1 - by_people, (0.05, 1.0), 9)):
             weight = counts * p
             rates = np.einsum("p,plv->lv", weight, said) + expected
             rates /= rates.sum(axis=1, keepdims=True)
-            by_class.append((said * np.log(rates)).sum(axis=(1, 2)) + np.log(weight.sum() + prior))
-        updated = np.where(asked, by_people, 1 / (1 + np.exp(np.clip(by_class[1] - by_class[0], -500, 500))))
+            before = np.where(asked, people, (weight[~asked].sum() + prior) / (counts[~asked].sum() + 10))
+            by_class.append((said * np.log(rates)).sum(axis=(1, 2)) + np.log(before))
+        updated = 1 / (1 + np.exp(np.clip(by_class[1] - by_class[0], -500, 500)))
         if np.abs(updated - faulty).max() < 1e-6:
             break
         faulty = updated
@@ -154,17 +159,16 @@ def fit(documents: list[np.ndarray], faulty: np.ndarray, steps: int = 1_000, rat
     if not len(documents) or not 0.5 <= faulty.sum() <= len(faulty) - 0.5:
         return Scorer({}, -20.0 if faulty.sum() < 0.5 else 20.0)
     feature = np.concatenate(documents)
-    owner = np.repeat(np.arange(len(documents)), [len(d) for d in documents])
-    names, feature = np.unique(feature, return_inverse=True)
-    holding = np.bincount(feature)
-    share, expected = np.bincount(feature, faulty[owner]) / holding, faulty.mean()
+    owner = np.repeat(np.arange(len(documents), dtype=np.int32), [len(d) for d in documents])
+    holding = np.bincount(feature, minlength=BUCKETS)
+    share, expected = np.bincount(feature, faulty[owner], BUCKETS) / np.maximum(holding, 1), faulty.mean()
     z = (share - expected) * np.sqrt(holding / (expected * (1 - expected)))
     used = np.flatnonzero((np.abs(z) >= LEAST_Z) & (holding >= 5))
     used = used[np.argsort(-np.abs(z[used]), kind="stable")[:MOST_FEATURES]]
-    place = np.full(len(names), -1)
+    place = np.full(BUCKETS, -1)
     place[used] = np.arange(len(used))
     kept = place[feature] >= 0
-    feature, owner = place[feature[kept]], owner[kept]
+    feature, owner = place[feature[kept]], owner[kept].astype(np.intp)
     weights, bias = np.zeros(len(used)), np.log(expected / (1 - expected))
     seen_w, seen_b = np.full(len(used), 1e-8), 1e-8
     for _ in range(steps):
@@ -173,7 +177,7 @@ def fit(documents: list[np.ndarray], faulty: np.ndarray, steps: int = 1_000, rat
         slope = np.bincount(feature, error[owner], len(used)) / len(documents) + decay * weights
         seen_w, seen_b = seen_w + slope**2, seen_b + error.mean() ** 2
         weights, bias = weights - rate * slope / np.sqrt(seen_w), bias - rate * error.mean() / np.sqrt(seen_b)
-    return Scorer(dict(zip(names[used].tolist(), weights.tolist(), strict=True)), float(bias))
+    return Scorer(dict(zip(used.tolist(), weights.tolist(), strict=True)), float(bias))
 
 
 VOTES = StructType([StructField(t, ArrayType(IntegerType())) for t in TARGETS])
@@ -198,7 +202,8 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> list[Scor
     number = labels.select("doc_id").distinct().count()
     total = int(counts["count"].sum())
     share = lambda n, of: min(1.0, n / max(1, of))
-    part = F.when(labelled, share(sample, number)).otherwise(share(max(0, sample - number), total - number))
+    most = max(sample * MOST_LABELLED, sample - max(0, total - number))
+    part = F.when(labelled, share(most, number)).otherwise(share(sample - min(number, most), total - number))
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003))
     # lots are drawn among ids alone, so that no text moves but those of the sample; it holds about ``sample`` ids at any size
     ids = docs.select("doc_id").join(said, "doc_id", "left").where(lot < part * 1_000_003).distinct()

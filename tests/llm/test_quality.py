@@ -17,6 +17,25 @@ def test_estimate_finds_reliable_labellers():
     assert ((estimate(patterns, counts.astype(float))[at] > 0.5) == truth).mean() > 0.95
 
 
+def test_heuristics_count_beside_people():
+    patterns = np.array([(p, a, b) for p in (ABSTAINS, 0, 1) for a in (0, 1) for b in (0, 1)])
+    agreed = patterns[:, 1] == patterns[:, 2]
+    faulty = dict(zip(map(tuple, patterns.tolist()), estimate(patterns, np.where(agreed, 500.0, 20.0)), strict=True))
+    for people in (0, 1):
+        assert faulty[people, 0, 0] < faulty[people, 1, 1]
+    assert faulty[0, 0, 0] < 0.02 and faulty[1, 1, 1] > 0.98
+
+
+def test_unlabelled_documents_count_beside_many_labels(spark):
+    # made-up texts: people have only seen clean ones, more of them than the sample holds
+    clean = "It was the best part of the day for us and that is how it went with number {}."
+    junk = "### | $$$ | *** | >>> | %%% | ### | {} | $$$ | *** | >>> | %%% | ###"
+    docs = spark.createDataFrame([(k, (junk if k >= 600 else clean).format(k)) for k in range(800)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, 1, 0) for k in range(500)], "doc_id long, quality int, toxic int")
+    rows = judge(docs, learn(docs, labels, sample=300)).collect()
+    assert all(r.keep == (r.document.doc_id < 600) for r in rows)
+
+
 def test_held_out_accuracy(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.1")
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
