@@ -37,6 +37,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 NO_ID = -(2**63)
 
 KEY = ["key_a", "key_b"]
+#: What tells one text from another: its document and, where ids are shared or missing, a digest.
+TEXT = ["doc", "version"]
 
 
 def line_key(line: Column) -> Column:
@@ -44,12 +46,12 @@ def line_key(line: Column) -> Column:
 
 
 def keyed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """(key_a, key_b, doc, places): where each document holds each key."""
-    lines = docs.select("doc", F.posexplode("lines").alias("place", "line")).select("doc", "place", line_key(F.col("line")).alias("key"))
+    """(key_a, key_b, doc, version, places): where each text holds each key."""
+    lines = docs.select(*TEXT, F.posexplode("lines").alias("place", "line")).select(*TEXT, "place", line_key(F.col("line")).alias("key"))
     return (
         lines.where(F.length("key") >= min_chars)
-        .select(F.xxhash64("key").alias("key_a"), F.xxhash64(F.lit(1), "key").alias("key_b"), "doc", "place")
-        .groupBy(*KEY, "doc")
+        .select(F.xxhash64("key").alias("key_a"), F.xxhash64(F.lit(1), "key").alias("key_b"), *TEXT, "place")
+        .groupBy(*KEY, *TEXT)
         .agg(F.collect_set("place").alias("places"))
     )
 
@@ -100,25 +102,29 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: i
     row itself as a struct, ``kept_text``, ``n_lines`` and ``n_dropped``.
 
     A null or empty text is one empty line.  Rows without an id count as one
-    document with the smallest id; rows that share an id count as one document
-    and should be equal.  Column names in ``docs`` don't matter otherwise."""
+    document with the smallest id, and so do rows that share an id; each loses
+    its own lines only.  Column names in ``docs`` don't matter otherwise."""
+    doc = F.coalesce(docs["doc_id"], F.lit(NO_ID))
+    one_text_each = docs.select(doc.alias("doc")).groupBy("doc").count().where("count > 1").isEmpty()
     rows = docs.select(
         F.struct(*[docs[c] for c in docs.columns]).alias("document"),
-        F.coalesce(docs["doc_id"], F.lit(NO_ID)).alias("doc"),
+        doc.alias("doc"),
+        (F.lit("") if one_text_each else F.md5(F.coalesce(docs["text"], F.lit("")).cast("binary"))).alias("version"),
         F.split(F.coalesce(docs["text"], F.lit("")), "\n", -1).alias("lines"),
     )
     ids = rows.select("doc")
-    keyed = keyed_lines(rows.select("doc", "lines"), min_chars).withColumn("batch", batch_of(ids, batches))
+    keyed = keyed_lines(rows.select(*TEXT, "lines"), min_chars).withColumn("batch", batch_of(ids, batches))
     keyed = write_through(keyed, "line-keys")
-    repeated = line_runs(keyed, batches).where(F.col("n_docs") >= min_docs).select(*KEY, "holder")
+    holding = keyed if one_text_each else keyed.select(*KEY, "doc", "batch").distinct()
+    repeated = line_runs(holding, batches).where(F.col("n_docs") >= min_docs).select(*KEY, "holder")
     dropped = (
         keyed.join(repeated, KEY)
         .where("doc <> holder")
-        .groupBy("doc")
+        .groupBy(*TEXT)
         .agg(F.sort_array(F.flatten(F.collect_list("places"))).alias("places"))
     )
     none = F.col("places").isNull()
-    return rows.join(dropped, "doc", "left").select(
+    return rows.join(dropped, TEXT, "left").select(
         "document",
         F.when(none, F.coalesce("document.text", F.lit(""))).otherwise(F.array_join(without_places(F.col("lines"), F.col("places")), "\n")).alias("kept_text"),
         F.size("lines").cast("long").alias("n_lines"),

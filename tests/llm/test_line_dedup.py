@@ -47,6 +47,20 @@ def test_odd_tables(spark):
     assert [r.kept_text for r in rows if r.document.doc_id == 2] == [line, line]
 
 
+def test_texts_that_share_an_id_lose_their_own_lines_only(spark):
+    x, y = "a first line that many documents hold", "a second line that many documents hold"
+    for shared in (None, 0):
+        texts = [f"{x}\nonly here", f"only there\n{y}", f"{y}\n{x}\n\nlast", "short", x, x]
+        docs = [(shared, t) for t in texts] + [(k, f"{x}\n{y}") for k in (1, 2, 3)]
+        rows = drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+        assert sorted((r.document.text, r.kept_text, r.n_dropped) for r in rows if r.document.doc_id == shared) == sorted(
+            zip(texts, ["only here", "only there", "\nlast", "short", "", ""], [1, 1, 2, 0, 1, 1], strict=True)
+        )
+    # texts under one id count once: two documents are too few
+    docs = spark.createDataFrame([(None, x), (None, f"{x}\nmore"), (1, x)], "doc_id long, text string")
+    assert all(r.n_dropped == 0 for r in drop_repeated_lines(docs).collect())
+
+
 def test_whole_corpus(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     docs = [(r.doc_id, r.text) for r in spark.read.parquet(f"{folder}/documents.parquet").collect()]
