@@ -37,8 +37,10 @@ SIDE_BY_SIDE, BLOCKS_AT_ONCE = 256, 20_000
 
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements whose content is no text of the page.
-UNSEEN = frozenset("head title script style noscript template svg math iframe object textarea select canvas audio video".split())
+#: Elements whose content is neither text of the page nor markup; without an end tag they last to the end of the page.
+RAW = frozenset("title script style iframe textarea".split())
+#: Elements whose content is markup, but no text of the page.
+UNSEEN = frozenset("noscript template svg math object select canvas audio video".split())
 #: Start tags that end an open element of the same kind.
 SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
@@ -56,8 +58,12 @@ class Block:
 
 
 def page_blocks(html: str) -> list[Block]:
-    """The blocks of a page that hold text, white space folded."""
+    """The blocks of a page that hold text, white space folded.
+
+    What stands in an unseen element is dropped at its end tag, so that nothing
+    is lost where that tag is missing."""
     blocks: list[Block] = []
+    unseen: list[tuple[str, int, int]] = []  # those open: name, and the numbers of blocks and of open elements before
     stack: list[tuple[str, tuple[str, ...]]] = []
     pieces: list[str] = []
     linked, in_link, at = 0, False, 0
@@ -79,11 +85,21 @@ def page_blocks(html: str) -> list[Block]:
         name = (tag[2] or "").lower()
         if not name:
             continue
-        if name in UNSEEN:
+        if name in RAW:
             if not tag[1] and not tag[3].endswith("/"):
-                end = re.compile(rf"</{re.escape(name)}\s*>" if name != "head" else r"</head\s*>|(?=<body)", re.I).search(html, at)
+                end = re.compile(rf"</{name}\s*>", re.I).search(html, at)
                 at = end.end() if end else len(html)
             flush()
+        elif name == "head":  # its tags may be left out, so they tell nothing
+            flush()
+        elif name in UNSEEN:
+            flush()
+            if not tag[1]:
+                if not tag[3].endswith("/"):
+                    unseen.append((name, len(blocks), len(stack)))
+            elif (k := next((k for k in range(len(unseen) - 1, -1, -1) if unseen[k][0] == name), None)) is not None:
+                _, n_blocks, n_open = unseen[k]
+                del blocks[n_blocks:], stack[n_open:], unseen[k:]
         elif name in INLINE:
             in_link = not tag[1] if name == "a" else in_link
         elif tag[1]:

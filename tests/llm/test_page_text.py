@@ -16,6 +16,9 @@ SIDES = '<aside><p>Read more of this</aside><div class="comments"><p>First reade
     ("", []), ("plain &amp; simple", ["plain & simple"]), ("<p>one<p>two <b>bo</b>ld\n x<br>y", ["one", "two bold x y"]),
     ("<script>var a = '<p>no</p>';</script>yes", ["yes"]), ("<!-- <p>no</p> <script> -->yes<script>no", ["yes"]),
     ("<p title=\"a > b\">x</p><a href=it's>y</a><p>z", ["x", "y", "z"]), ("<div><p>a</div>b</p>c<img src=x", ["a", "b", "c"]), ("a < b &lt; c", ["a < b < c"]),
+    ("<head><title>T</title><meta charset=x><article>yes</article>", ["yes"]), ("<head><style>no</style></head>yes", ["yes"]),
+    ("<div><video src=x></div><p>one</p><video>no</video><p>two", ["one", "two"]), ("a<svg><svg>no</svg>no</svg>b<canvas>c", ["a", "b", "c"]),
+    ("<select><option>no<option>no</select>yes<object><p>no</object></object>", ["yes"]),
 ])
 def test_blocks(html, texts):
     assert [b.text for b in page_blocks(html)] == texts
