@@ -18,8 +18,7 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import sha256
 
 import numpy as np
@@ -33,35 +32,41 @@ from sightline.llm.bpe import byte_characters
 from sightline.operators.materialize import write_through
 
 BYTE_VOCABULARY, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
+#: The words before tokenization: contractions, letters, digits, other signs, white space.
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Bytes of text that make a chunk; a longer text is a chunk of its own.
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 2_000_000
 #: Windows kept per worker; beyond that they are worked out anew.
-KEPT_WINDOWS = 300_000
+KEPT_WINDOWS = 400_000
 
 COUNTED = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
 
 class Side:
-    """The tokens of one tokenizer: how to encode, and the bytes of each id."""
+    """The tokens of one tokenizer: how to encode a text, and the bytes of each id."""
 
-    def __init__(self, encode, labels: list[bytes]):
+    def __init__(self, encode: Callable[[str], np.ndarray | list[int]], labels: list[bytes]):
         self.encode, self.labels = encode, labels
         self.sizes = np.array([len(label) for label in labels], np.int64)
         self.marked = np.array([label[:1] == b" " for label in labels])
 
 
 def byte_side(vocabulary: str) -> Side:
-    """From the text of a byte-level BPE vocabulary file; texts get a space in front."""
-    from tokenizers import Tokenizer
+    """From the text of a byte-level BPE vocabulary file whose ids follow the
+    order of its merges; texts get a space in front, special tokens' names in
+    them are plain text."""
+    import json
 
-    tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.encode_special_tokens = True  # their names in a text are plain text
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    characters = byte_characters()
-    names = [tokenizer.id_to_token(k) or "" for k in range(tokenizer.get_vocab_size())]
-    labels = [bytes(map(characters.__getitem__, n)) if characters.keys() >= set(n) else n.encode() for n in names]
-    return Side(lambda texts: [e.ids for e in tokenizer.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)], labels)
+    import tiktoken
+
+    characters, read = byte_characters(), json.loads(vocabulary)
+    special = {t["content"] for t in read["added_tokens"]}
+    ids = {bytes(map(characters.__getitem__, t)): i for t, i in read["model"]["vocab"].items() if t not in special}
+    coder = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ids, special_tokens={})
+    labels = [b""] * (max(ids.values()) + 1)
+    for label, i in ids.items():
+        labels[i] = label
+    return Side(lambda text: coder.encode_to_numpy(f" {text}", disallowed_special=()), labels)
 
 
 def piece_side(model: bytes) -> Side:
@@ -71,52 +76,77 @@ def piece_side(model: bytes) -> Side:
     pieces = SentencePieceProcessor(model_proto=model)
     ids = range(pieces.get_piece_size())
     labels = [bytes([int(pieces.id_to_piece(k)[1:-1], 16)]) if pieces.is_byte(k) else pieces.id_to_piece(k).replace("▁", " ").encode() for k in ids]
-    return Side(lambda texts: pieces.encode(texts, num_threads=1), labels)
+    return Side(pieces.encode, labels)
 
 
 class Windows(dict):
-    """Windows by their two packed id tuples: a window's number, under which
-    ``texts`` has its groups, ``groups`` their number, and ``pairs`` and
-    ``links`` from ``starts`` on its linked pairs of ids and how often each is linked."""
+    """Numbers of windows by their two packed id tuples.  Once ``work_out`` has
+    dealt with new ones, a window's number leads to its groups written out
+    (``texts``), how many they are (``groups``), and from ``starts`` on to the
+    numbers of its linked pairs of ids (``pairs``) and how often each is linked
+    (``links``).  ``numbers`` has the pairs in the order of their numbers."""
 
     def __init__(self, a: Side, b: Side):
-        self.sizes = a.sizes, b.sizes
+        self.sides = a, b
+        ids_a, ids_b = range(len(a.labels)), range(len(b.labels))
+        self.names = [f"{i}{sign}" for ids, signs in ((ids_a, ",|"), (ids_b, ",;")) for sign in signs for i in ids]
         self.empty()
 
     def empty(self) -> None:
         self.clear()
+        self.new: list[tuple[bytes, bytes]] = []
+        self.numbers: dict[int, int] = {}
         self.texts: list[str] = []
         self.groups, self.starts, self.pairs, self.links = array("q"), array("q", [0]), array("q"), array("q")
 
     def __missing__(self, key: tuple[bytes, bytes]) -> int:
-        a, b = (np.frombuffer(ids, np.int32) for ids in key)
-        ends_a, ends_b = (np.cumsum(sizes[ids]) for sizes, ids in zip(self.sizes, (a, b), strict=True))
-        _, cuts_a, cuts_b = np.intersect1d(ends_a, ends_b, return_indices=True)
-        linked, texts, at_a, at_b = Counter(), [], 0, 0
-        a, b = a.tolist(), b.tolist()
-        for end_a, end_b in zip((cuts_a + 1).tolist(), (cuts_b + 1).tolist(), strict=True):
-            group_a, group_b = a[at_a:end_a], b[at_b:end_b]
-            texts.append(f"{','.join(map(str, group_a))}|{','.join(map(str, group_b))}")
-            if len(group_a) == len(group_b) == 1:
-                linked[group_a[0] << 32 | group_b[0]] += 1
-            else:
-                others = Counter(group_b).items()
-                for i, n in Counter(group_a).items():
-                    for j, m in others:
-                        linked[i << 32 | j] += n * m
-            at_a, at_b = end_a, end_b
-        self.texts.append(";".join(texts))
-        self.groups.append(len(texts))
-        self.pairs.extend(linked)
-        self.links.extend(linked.values())
-        self.starts.append(len(self.pairs))
-        self[key] = number = len(self.texts) - 1
+        self.new.append(key)
+        self[key] = number = len(self)
         return number
 
+    def work_out(self) -> None:
+        """Groups and links of all new windows at once."""
+        keys, self.new = self.new, []
+        if not keys:
+            return
+        ids = [np.frombuffer(b"".join(side), np.int32).astype(np.int64) for side in zip(*keys, strict=True)]
+        ends = [np.cumsum(side.sizes[i]) for side, i in zip(self.sides, ids, strict=True)]
+        cuts = np.intersect1d(*ends, assume_unique=True)
+        last = ends[0][np.cumsum([len(a) // 4 for a, _ in keys]) - 1]
+        window = np.searchsorted(last, cuts)  # of each group
+        group = [np.searchsorted(cuts, e) for e in ends]
+        # every id of one side of a group with every id of the other, counted where they repeat
+        (held_a, times_a), (held_b, times_b) = (np.unique(g << 32 | i, return_counts=True) for g, i in zip(group, ids, strict=True))
+        partners = np.bincount(held_b >> 32, minlength=len(cuts))
+        n = partners[held_a >> 32]
+        other = spans((np.cumsum(partners) - partners)[held_a >> 32], n)
+        pairs, place = np.unique((np.repeat(held_a, n) & 0xFFFFFFFF) << 32 | held_b[other] & 0xFFFFFFFF, return_inverse=True)
+        numbers = [self.numbers.setdefault(pair, len(self.numbers)) for pair in pairs.tolist()]
+        self.pairs.frombytes(np.array(numbers, np.int64)[place].tobytes())
+        self.links.frombytes((np.repeat(times_a, n) * times_b[other]).astype(np.int64).tobytes())
+        sizes = np.bincount(np.repeat(window[held_a >> 32], n), minlength=len(keys))
+        self.starts.frombytes((self.starts[-1] + np.cumsum(sizes)).astype(np.int64).tobytes())
+        self.groups.frombytes(np.bincount(window, minlength=len(keys)).astype(np.int64).tobytes())
+        # the last token of a side of a group has another sign behind it
+        closing = [np.diff(g, append=-1) != 0 for g in group]
+        size_a, size_b = (len(side.labels) for side in self.sides)
+        named = np.concatenate([ids[0] + size_a * closing[0], 2 * size_a + ids[1] + size_b * closing[1]])
+        order = np.argsort(np.concatenate([2 * group[0], 2 * group[1] + 1]), kind="stable")
+        names = list(map(self.names.__getitem__, named[order].tolist()))
+        bounds = np.cumsum([0, *((len(a) + len(b)) // 4 for a, b in keys)]).tolist()
+        self.texts += ["".join(names[i:j]) for i, j in zip(bounds, bounds[1:], strict=False)]
+
+
+def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All places of the spans that begin at ``starts``."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
+
 
-def window_numbers(a: list[int], b: list[int], text: bytes, sides: tuple[Side, Side], windows: Windows) -> list[int] | None:
-    """The windows that make up a text, or None where one side doesn't spell it."""
-    if any(b"".join(map(side.labels.__getitem__, ids)) != text for side, ids in zip(sides, (a, b), strict=True)):
+def window_numbers(a: np.ndarray, b: list[int], text: bytes, sides: tuple[Side, Side], windows: Windows) -> list[int] | None:
+    """The windows that make up a text, or None where the pieces (``b``) don't
+    spell it; byte-level tokens always do."""
+    if b"".join(map(sides[1].labels.__getitem__, b)) != text:
         return None
     packed, cuts = [], []
     for side, ids in zip(sides, (a, b), strict=True):
@@ -133,40 +163,34 @@ def window_numbers(a: list[int], b: list[int], text: bytes, sides: tuple[Side, S
     return [windows[ids_a[i:j], ids_b[k:m]] for i, j, k, m in zip(bounds_a, ends_a, bounds_b, ends_b, strict=True)]
 
 
-def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """All places of the spans that begin at ``starts``."""
-    ends = np.cumsum(sizes)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
-
-
 def align_chunk(texts: list[bytes], sides: tuple[Side, Side], windows: Windows) -> tuple[list[tuple], np.ndarray, np.ndarray]:
     """Per text its counts, the digest of its groups, and the numbers of its
     pairs in the chunk with how often each is linked; then the chunk's pairs and
     the number of texts that hold each."""
     if len(windows) > KEPT_WINDOWS:
         windows.empty()
-    read = [t.decode("utf-8", "replace") for t in texts]
     found, counts = [], []
-    for text, a, b in zip(texts, *(side.encode(read) for side in sides), strict=True):
+    for text in texts:
+        read = text.decode("utf-8", "replace")
+        a, b = (side.encode(read) for side in sides) if text else ([], [])
         numbers = window_numbers(a, b, b" " + text, sides, windows) if text else None
         found.append(np.array(numbers or [], np.int64))
-        counts.append((len(a), len(b), ";".join(map(windows.texts.__getitem__, numbers))) if numbers else (0, 0, ""))
-    starts, pairs, links, groups = (np.array(c, np.int64) for c in (windows.starts, windows.pairs, windows.links, windows.groups))
-    flat = np.concatenate([*found, np.zeros(0, np.int64)])
-    sizes = np.diff(starts)[flat]
-    places = spans(starts[flat], sizes)
-    used, number = np.unique(pairs[places], return_inverse=True)
-    text = np.repeat(np.repeat(np.arange(len(texts)), [len(f) for f in found]), sizes)
-    held, place = np.unique(text * max(1, len(used)) + number, return_inverse=True)
-    times = np.bincount(place, links[places], len(held)).astype(np.int64)
-    holder, number = np.divmod(held, max(1, len(used)))
-    bounds = np.searchsorted(holder, np.arange(len(texts) + 1))
-    rows = []
-    for k, (n_a, n_b, spelled) in enumerate(counts):
-        mine = slice(bounds[k], bounds[k + 1])
+        counts.append((len(a), len(b)) if numbers else (0, 0))
+    windows.work_out()
+    starts, pairs, links, groups = (np.frombuffer(c, np.int64) for c in (windows.starts, windows.pairs, windows.links, windows.groups))
+    rows, holders = [], np.zeros(len(windows.numbers), np.int64)
+    for (n_a, n_b), mine in zip(counts, found, strict=True):
+        places = spans(starts[mine], starts[mine + 1] - starts[mine])
+        held, place = np.unique(pairs[places], return_inverse=True)
+        times = np.bincount(place, links[places], len(held)).astype(np.int64)
+        holders[held] += 1
+        spelled = "".join(map(windows.texts.__getitem__, mine.tolist()))[:-1]
         digest = sha256(spelled.encode()).hexdigest() if spelled else ""
-        rows.append((n_a, n_b, int(groups[found[k]].sum()), int(times[mine].sum()), digest, number[mine].astype("<i4").tobytes(), times[mine].astype("<i8").tobytes()))
-    return rows, used, np.bincount(number, minlength=len(used))
+        rows.append((n_a, n_b, int(groups[mine].sum()), int(times.sum()), digest, held, times.astype("<i8").tobytes()))
+    used = np.flatnonzero(holders)
+    number = np.cumsum(holders > 0) - 1
+    rows = [(*row[:5], number[row[5]].astype("<i4").tobytes(), row[6]) for row in rows]
+    return rows, np.fromiter(windows.numbers, np.int64, len(holders))[used], holders[used]
 
 
 CHUNKED = [
