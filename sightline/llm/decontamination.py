@@ -66,13 +66,13 @@ def scan(text: bytes, windows) -> tuple:
         read = end + 1
         hit[word - width : word] = True
         items |= holders
-    if not items:
+    if not hit.any():
         return len(words), [], [], []
     runs = stretches(hit)
     places = stretches(np.frombuffer(plain, np.uint8) != 32)
     chars = np.concatenate([[0], np.cumsum(np.frombuffer(text, np.uint8) & 0xC0 != 0x80)])
     spans = [(int(chars[places[a, 0]]), int(chars[places[b - 1, 1]])) for a, b in runs]
-    return len(words), [(int(a), int(b)) for a, b in runs], sorted(items), spans
+    return len(words), [(int(a), int(b)) for a, b in runs], sorted(items - {None}), spans
 
 
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES, keep_text: bool = False) -> DataFrame:
@@ -81,9 +81,10 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, width: int = WIND
     inside a window), items (ids of the items found, ascending) and spans
     (places of the hits in the text, in characters).
 
-    Null texts have no words.  Items (item_id, text) without words or without
-    an id are never found; rows may repeat on either side."""
-    items = benchmark.select("item_id", F.coalesce("text", F.lit("")).cast("binary").alias("text")).where("item_id is not null")
+    Null texts have no words.  Items (item_id, text) without words are never
+    found; words of items without an id are hit, but no item is named for them.
+    Rows may repeat on either side."""
+    items = benchmark.select("item_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     blocks = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // block_bytes)
     block = F.pmod(F.xxhash64("item_id"), F.lit(blocks))
     rows, hits = docs, []

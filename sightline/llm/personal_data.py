@@ -44,7 +44,7 @@ def digit_run(least: int, most: int) -> str:
 
 
 KINDS = [
-    Kind("email", rf"(?:(?<![{LOCAL}])|\G)[{LOCAL}]+@{DOMAIN}(?:\.{DOMAIN})+", "@", 0.9, "mail|contact|write"),
+    Kind("email", rf"(?:(?<![{LOCAL}])|\G)[{LOCAL}]+@{DOMAIN}(?:\.{DOMAIN})++", "@", 0.9, "mail|contact|write"),
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]+\.[0-9]+\.[0-9]+", ".", 0.6, r"\bip\b|address|host|server"),
     Kind("card", digit_run(16, 19), None, 0.8, "card|visa|master|credit|pay"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", "+", 0.7, "phone|tel|call|mobile|fax"),

@@ -49,6 +49,12 @@ def test_places_in_the_text(spark):
     assert row.document.text[span.start : span.end] == "WHO wrote, the long  letter" and row.document["items"] == 3
 
 
+def test_items_without_an_id(spark):
+    benchmark = spark.createDataFrame([(None, "one two"), (7, "two three")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "zero one two"), (2, "one two three")], "doc_id long, text string")
+    assert {r.document.doc_id: (r.n_hit, r["items"]) for r in find_benchmark_text(docs, benchmark).collect()} == {1: (2, []), 2: (3, [7])}
+
+
 def test_odd_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     docs = spark.createDataFrame([(None, "a b", 1), (2, "a b", 2), (2, "a b", 2)], "doc_id long, text string, n_words int")

@@ -74,3 +74,10 @@ def test_whole_corpus(spark, data_dir):
         assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(k == n for n, *_ in want) for k in PATTERNS]
         assert [s for s in r.spans.split(",") if s.split(":")[0] in PATTERNS] == [f"{k}:{a}:{b}" for k, a, b in want]
     assert not texts
+
+
+def test_very_long_address(spark):
+    """Made up for the test: an address of 50,000 parts is one span."""
+    text = "write to a@b" + ".c" * 50_000 + " now"
+    (row,) = find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [(s.kind, s.start, s.end) for s in row.spans] == [("email", 9, len(text) - 4)]
