@@ -34,11 +34,12 @@ PY_WHITESPACE_CLASS = (
 # Python float() syntax after stripping: optional sign, then digits with
 # single underscores between them, an optional fraction and exponent, or one of
 # the special words inf, infinity, nan (any case).  (?U) makes \d match every
-# Unicode decimal digit, as Python does.
+# Unicode decimal digit, as Python does.  Repeated groups are possessive: they
+# never give digits back, so long runs of digits take no stack.
 PY_FLOAT_REGEX = (
     "(?U)\\A[+-]?(?:"
-    "(?:\\d(?:_?\\d)*(?:\\.(?:\\d(?:_?\\d)*)?)?|\\.\\d(?:_?\\d)*)"
-    "(?:[eE][+-]?\\d(?:_?\\d)*)?"
+    "(?:\\d(?:_?\\d)*+(?:\\.(?:\\d(?:_?\\d)*+)?)?|\\.\\d(?:_?\\d)*+)"
+    "(?:[eE][+-]?\\d(?:_?\\d)*+)?"
     "|(?i:infinity|inf|nan))\\z"
 )
 

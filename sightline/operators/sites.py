@@ -210,6 +210,14 @@ def site_items(pages: DataFrame, source: str) -> DataFrame:
     return _CLEANERS[source](extract_items(pages, PROFILES[source]), keep)
 
 
+def shown_reviews(pages: DataFrame, source: str) -> DataFrame:
+    """Items of ``source`` pages with content that the source's collector would take."""
+    items = site_items(pages, source).where(F.col("content") != "")
+    if source == "diningcode":
+        items = items.where(F.col("rating").isNotNull() & F.col("date").isNotNull())
+    return items
+
+
 def _site_table(
     spark: SparkSession, tables_dir: str, source: str, extra_columns, with_empty_pages: bool, materialized: bool,
     last_capture_only: bool = False,

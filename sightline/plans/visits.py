@@ -54,14 +54,6 @@ LEFT JOIN places r ON r.source = v.source AND r.place_id = v.recorded_place_id
 """
 
 
-def _shown_reviews(pages: DataFrame, source: str) -> DataFrame:
-    """Items of ``pages`` that the source's collector would take."""
-    items = sites.site_items(pages, source).where(F.col("content") != "")
-    if source == "diningcode":
-        items = items.where(F.col("rating").isNotNull() & F.col("date").isNotNull())
-    return items
-
-
 def place_review_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per place and week with a capture: captures, reviews first seen then, and
     how many were new in the place's captured week before.
@@ -81,8 +73,8 @@ def place_review_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
     for source in REVIEW_SOURCES:
         first_session = sites.captures(spark, tables_dir, [source], ["captured_at"])
         later = again.where(F.col("source") == source).repartition(n_tasks, "revisit_id")
-        shown.append(_shown_reviews(first_session, source).select(*key, "date", "content", "captured_at"))
-        shown.append(_shown_reviews(later, source).join(places, "revisit_id").select(*key, "date", "content", "captured_at"))
+        shown.append(sites.shown_reviews(first_session, source).select(*key, "date", "content", "captured_at"))
+        shown.append(sites.shown_reviews(later, source).join(places, "revisit_id").select(*key, "date", "content", "captured_at"))
     reviews = shown[0]
     for more in shown[1:]:
         reviews = reviews.unionByName(more)

@@ -242,10 +242,11 @@ OPERATIONS = ("login", "register", "update", "delete")
 # Email rule: no whitespace, one '@', a local part of dot-separated atoms of
 # letters, digits and !#$%&'*+/=?^_`{|}~- (so no leading, trailing or double
 # dot), and a domain of two or more dot-separated labels of letters, digits
-# and '-', none empty or starting or ending with '-'.
+# and '-', none empty or starting or ending with '-'.  Repeated groups are
+# possessive, so that long addresses take no stack.
 _LOCAL_ATOM = "[A-Za-z0-9!#$%&'*+/=?^_`{|}~-]+"
 _DOMAIN_LABEL = "[A-Za-z0-9](?:[A-Za-z0-9-]*[A-Za-z0-9])?"
-EMAIL_REGEX = f"\\A{_LOCAL_ATOM}(?:\\.{_LOCAL_ATOM})*@{_DOMAIN_LABEL}(?:\\.{_DOMAIN_LABEL})+\\z"
+EMAIL_REGEX = f"\\A{_LOCAL_ATOM}(?:\\.{_LOCAL_ATOM})*+@{_DOMAIN_LABEL}(?:\\.{_DOMAIN_LABEL})++\\z"
 
 
 def normalised_email(c):

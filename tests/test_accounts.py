@@ -295,3 +295,11 @@ def test_store_rules_on_the_saved_files(spark, data_dir):
     counts, accounts = _brute_force_store(bodies)
     assert {r.reason: r.n for r in P.account_store_integrity(spark, folder).collect()} == counts
     assert {r.email: (r.password, r.username) for r in P.load_account_store(spark, folder).collect()} == accounts
+
+
+def test_very_long_addresses(spark):
+    """Addresses made up for the test; long dotted ones are read to their end."""
+    emails = ["a@" + "b." * 50_000 + "com", "a." * 50_000 + "b@c.com", "a@" + "b." * 50_000, "a" * 100_000, "a@" + "b-" * 50_000 + ".com"]
+    requests = [(k, "delete", email, None, None, None, None, None) for k, email in enumerate(emails)]
+    checked = S.validate_requests(spark.createDataFrame(requests, ACCOUNT_REQUESTS)).orderBy("seq").collect()
+    assert [r.valid for r in checked] == [True, True, False, False, False]

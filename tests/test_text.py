@@ -51,6 +51,12 @@ def test_float_syntax_matches_python(spark):
             assert g is None, v
 
 
+def test_very_long_numbers(spark):
+    values = ["1" * 100_000, "1_0" * 40_000, "0." + "5" * 100_000, "1" * 100_000 + "x", "1_" * 50_000]
+    assert _eval(spark, values, is_py_float) == [True, True, True, False, False]
+    assert _eval(spark, values[2:], py_float) == [0.5555555555555556, None, None]
+
+
 def test_score_suffix_rules(spark):
     # one trailing '점' removed, then strip and read as a number
     from sightline.operators.sites import diningcode_rating
