@@ -31,6 +31,15 @@ PAGE_REVISITS = T.StructType([
     T.StructField("html", T.StringType()),
 ])
 
+PAGE_RECHECKS = T.StructType([
+    T.StructField("recheck_id", T.LongType()),
+    T.StructField("source", T.StringType()),
+    T.StructField("place_id", T.StringType()),
+    T.StructField("captured_at", T.TimestampType()),
+    T.StructField("loaded_at", T.TimestampType()),
+    T.StructField("html", T.StringType()),
+])
+
 PLACES = T.StructType([
     T.StructField("place_id", T.StringType()),
     T.StructField("source", T.StringType()),
@@ -70,6 +79,7 @@ REVIEW_EXPORTS = T.StructType([
 SCHEMAS = {
     "page_snapshots": PAGE_SNAPSHOTS,
     "page_revisits": PAGE_REVISITS,
+    "page_rechecks": PAGE_RECHECKS,
     "places": PLACES,
     "account_store": ACCOUNT_STORE,
     "account_requests": ACCOUNT_REQUESTS,
