@@ -37,10 +37,10 @@ from sightline.operators.materialize import write_through
 LENGTH = 50
 PIECE = 16
 #: Bytes of text that a group of blocks, a group of documents and a shard stand for.
-GROUP_BYTES, SHARD_BYTES = 24_000_000, 6_000_000
+GROUP_BYTES, SHARD_BYTES = 12_000_000, 3_000_000
 #: Text read at once, and blocks that a task gathers before it passes them on.
-STRETCH_BYTES, GATHERED_BLOCKS = 1 << 20, 1_500_000
-HOT_BLOCKS = 50_000
+STRETCH_BYTES, GATHERED_BLOCKS = 1 << 20, 750_000
+HOT_BLOCKS = 20_000
 NO_ID = -(2**63)
 #: Documents are dealt by the remainder of their id by this prime, and then by the number of groups.
 SPREAD = 1_000_003
@@ -156,7 +156,7 @@ def shard_repeats(blocks: np.ndarray, texts: list[bytes], length: int) -> np.nda
     text = np.frombuffer(b"".join(texts), np.uint8)
     sizes = blocks["count"].astype(np.int64) + length - 1
     begins = np.cumsum(sizes) - sizes
-    owner = np.repeat(np.arange(len(blocks)), sizes)
+    owner = np.repeat(np.arange(len(blocks), dtype=np.int32), sizes)
     valid = np.arange(len(text)) - begins[owner] < blocks["count"][owner]
     order = suffix_array(text, length)
     shared = repeats_one_before(text, order, length)[order]

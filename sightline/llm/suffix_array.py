@@ -12,6 +12,8 @@ pair of sweeps sorts these, equal ones get equal names, and the string of names
 is sorted in turn.  Names are too many for buckets, so there neighbouring names
 are paired and renamed, which doubles their reach each time, until all differ or
 the first ``depth`` bytes are decided.
+
+Positions take 32 bits, so a text has fewer than 2**31 bytes.
 """
 
 from __future__ import annotations
@@ -39,23 +41,24 @@ def with_runs(seeds: list[np.ndarray], run_start: np.ndarray) -> np.ndarray:
     """Each seed, and then the positions before it in its run of equal bytes,
     nearer ones first across all seeds."""
     if not seeds:
-        return np.empty(0, np.int64)
+        return np.empty(0, np.int32)
     positions = np.concatenate(seeds)
     more = positions - run_start[positions]
     if not more.any():
         return positions
-    back = np.arange(len(positions) + more.sum()) - np.repeat(np.cumsum(more + 1) - more - 1, more + 1)
+    starts = (np.cumsum(more + 1) - more - 1).astype(np.int32)
+    back = np.arange(len(positions) + more.sum(), dtype=np.int32) - np.repeat(starts, more + 1)
     return (np.repeat(positions, more + 1) - back)[np.argsort(back, kind="stable")]
 
 
 def induced(text: np.ndarray, run_start: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
     """All suffixes in order, from the leftmost-small ones in order."""
-    n, none = len(text), np.empty(0, np.int64)
+    n, none = len(text), np.empty(0, np.int32)
     seeds: list[list[np.ndarray]] = [[] for _ in range(256)]
     held: list[list[np.ndarray]] = [[] for _ in range(256)]
     by_byte(leftmost, text, held)
     large, small = [none] * 256, [none] * 256
-    seeds[text[n - 1]].append(np.array([n - 1]))
+    seeds[text[n - 1]].append(np.array([n - 1], np.int32))
     for value in range(256):
         large[value] = with_runs(seeds[value], run_start)
         for later in (large[value], *held[value]):
@@ -99,30 +102,30 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     be left open among suffixes that agree in their first ``depth`` bytes."""
     n = len(text)
     if n < 2:
-        return np.arange(n)
-    places = np.arange(n)
+        return np.arange(n, dtype=np.int32)
+    places = np.arange(n, dtype=np.int32)
     change = np.append(text[1:] != text[:-1], True)
-    run_end = np.minimum.accumulate(np.where(change, places, n)[::-1])[::-1]
-    run_start = np.maximum.accumulate(np.where(np.append(True, change[:-1]), places, 0))
+    run_end = np.minimum.accumulate(np.where(change, places, np.int32(n))[::-1])[::-1]
+    run_start = np.maximum.accumulate(np.where(np.append(True, change[:-1]), places, np.int32(0)))
     small = np.append(text, 0)[run_end + 1] > text
     small[run_end == n - 1] = False
-    leftmost = np.flatnonzero(small[1:] & ~small[:-1]) + 1
+    leftmost = (np.flatnonzero(small[1:] & ~small[:-1]) + 1).astype(np.int32)
     if len(leftmost) > 1:
         marked = np.zeros(n, bool)
         marked[leftmost] = True
         order = induced(text, run_start, leftmost)
         order = order[marked[order]]
-        ends = np.append(leftmost[1:] + 1, n)
-        length = np.zeros(n, np.int64)
+        ends = np.append(leftmost[1:] + 1, np.int32(n))
+        length = np.zeros(n, np.int32)
         length[leftmost] = ends - leftmost
         same = length[order[1:]] == length[order[:-1]]
         padded = np.append(text, np.zeros(16, np.uint8))
         same[same] = same_substring(padded, order[1:][same], order[:-1][same], length[order[1:]][same])
         # the last substring ends with the text, before anything else that begins like it
         same &= (order[1:] != leftmost[-1]) & (order[:-1] != leftmost[-1])
-        name = np.zeros(n, np.int64)
+        name = np.zeros(n, np.int32)
         name[order] = np.cumsum(np.append(0, ~same))
-        leftmost = leftmost[sorted_names(name[leftmost], depth)]
+        leftmost = leftmost[sorted_names(name[leftmost].astype(np.int64), depth)]
     return induced(text, run_start, leftmost)
 
 
@@ -130,7 +133,7 @@ def repeats_one_before(text: np.ndarray, order: np.ndarray, length: int) -> np.n
     """For each position, whether its suffix shares ``length`` bytes or more
     with the one before it in ``order``: the permuted common prefixes, taken in
     the order of the text and only as far as they matter."""
-    before = np.full(len(text), -1)
+    before = np.full(len(text), -1, np.int32)
     before[order[1:]] = order[:-1]
     at = np.flatnonzero((before >= 0) & (np.maximum(before, np.arange(len(text))) <= len(text) - length))
     shared = np.zeros(len(text), bool)
