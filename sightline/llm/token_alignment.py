@@ -156,11 +156,12 @@ def window_numbers(a: np.ndarray, b: list[int], text: bytes, sides: tuple[Side,
         packed.append(ids.tobytes())
         cuts.append((starts[marked], 4 * marked))
     # a start shared by marked tokens is an end shared by those before them
-    _, at_a, at_b = np.intersect1d(cuts[0][0], cuts[1][0], assume_unique=True, return_indices=True)
-    bounds_a, bounds_b = cuts[0][1][at_a].tolist(), cuts[1][1][at_b].tolist()
-    ids_a, ids_b = packed
-    ends_a, ends_b = [*bounds_a[1:], len(ids_a)], [*bounds_b[1:], len(ids_b)]
-    return [windows[ids_a[i:j], ids_b[k:m]] for i, j, k, m in zip(bounds_a, ends_a, bounds_b, ends_b, strict=True)]
+    (starts_a, bounds_a), (starts_b, bounds_b) = cuts
+    at_b = np.minimum(np.searchsorted(starts_b, starts_a), len(starts_b) - 1)
+    shared = starts_b[at_b] == starts_a
+    bounds_a, bounds_b = bounds_a[shared].tolist(), bounds_b[at_b[shared]].tolist()
+    parts = [map(ids.__getitem__, map(slice, bounds, [*bounds[1:], len(ids)])) for ids, bounds in zip(packed, (bounds_a, bounds_b), strict=True)]
+    return list(map(windows.__getitem__, zip(*parts, strict=True)))
 
 
 def align_chunk(texts: list[bytes], sides: tuple[Side, Side], windows: Windows) -> tuple[list[tuple], np.ndarray, np.ndarray]:
