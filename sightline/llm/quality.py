@@ -5,8 +5,8 @@ table covers, and heuristics over its style and words.  Each may find fault,
 find none, or abstain, and none is right all the time.  Expectation
 maximisation estimates how reliable they are, from how often each combination
 of votes occurs in the whole corpus.  The resulting probabilities are the
-labels that train a linear scorer over hashed features: words, word beginnings
-and style.  The scorer judges all documents alike, also in languages that no
+labels that train a linear scorer over hashed features: words, word beginnings,
+beginnings that several words of a text share, and style.  The scorer judges all documents alike, also in languages that no
 word list covers.  This is done twice, for junk and for abuse.
 
 The vote counts are one small row per combination.  The scorer is fitted on at
@@ -16,7 +16,9 @@ if the corpus has so many: what the heuristics tell counts at any number of labe
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
+from itertools import chain
 from operator import eq
 from zlib import crc32
 
@@ -33,7 +35,6 @@ MOST_LABELLED = 0.75
 BUCKETS = 1 << 20
 #: A feature is used if its share among faulty documents is this many standard errors off.
 LEAST_Z = 6.0
-MOST_FEATURES = 4_000
 THRESHOLD = 0.3
 KEPT_WORDS = 300_000
 
@@ -42,6 +43,8 @@ PEOPLE_RIGHT = 0.98
 LEAST_WORDS = 10
 #: Lengths of the word beginnings that are features.
 STEMS = (4, 5, 6, 7)
+#: A beginning is frequent in a text if at least two and this share of its different words have it.
+FREQUENT = 0.01
 TARGETS = ("junk", "abuse")
 #: English words of insult, as nouns and as adjectives.
 INSULTING_NOUNS = frozenset("idiot moron clown loser scum trash imbecile dumbass bastard bitch asshole retard scumbag".split())
@@ -125,10 +128,13 @@ def style_features(shares: tuple[float, ...]) -> set[int]:
 
 
 class Features(dict):
-    """Buckets by word, for those ``used``; words are worked out when first met."""
+    """Buckets by word, for those ``used``; words are worked out when first met.
+
+    A frequent feature also counts in a second range of buckets.  One word of a
+    kind may stand in any long text by chance, several seldom do."""
 
     def __init__(self, used: set[int] | None = None):
-        self.used = used
+        self.used = None if used is None else {f % BUCKETS for f in used}
 
     def __missing__(self, word: bytes) -> tuple[int, ...]:
         if len(self) >= KEPT_WORDS:
@@ -137,7 +143,10 @@ class Features(dict):
         return found
 
     def of(self, text: bytes) -> set[int]:
-        found = set().union(*filter(None, map(self.__getitem__, set(text.lower().split()))))
+        different = set(text.lower().split())
+        holding = Counter(chain.from_iterable(filter(None, map(self.__getitem__, different))))
+        least = max(2, FREQUENT * len(different))
+        found = {*holding, *(f + BUCKETS for f, n in holding.items() if n >= least)}
         words = text.split()
         return found | style_features(style(text, words)) if len(words) >= LEAST_WORDS else found
 
@@ -160,12 +169,11 @@ def fit(documents: list[np.ndarray], faulty: np.ndarray, steps: int = 1_000, rat
         return Scorer({}, -20.0 if faulty.sum() < 0.5 else 20.0)
     feature = np.concatenate(documents)
     owner = np.repeat(np.arange(len(documents), dtype=np.int32), [len(d) for d in documents])
-    holding = np.bincount(feature, minlength=BUCKETS)
-    share, expected = np.bincount(feature, faulty[owner], BUCKETS) / np.maximum(holding, 1), faulty.mean()
+    holding = np.bincount(feature, minlength=2 * BUCKETS)
+    share, expected = np.bincount(feature, faulty[owner], 2 * BUCKETS) / np.maximum(holding, 1), faulty.mean()
     z = (share - expected) * np.sqrt(holding / (expected * (1 - expected)))
     used = np.flatnonzero((np.abs(z) >= LEAST_Z) & (holding >= 5))
-    used = used[np.argsort(-np.abs(z[used]), kind="stable")[:MOST_FEATURES]]
-    place = np.full(BUCKETS, -1)
+    place = np.full(2 * BUCKETS, -1)
     place[used] = np.arange(len(used))
     kept = place[feature] >= 0
     feature, owner = place[feature[kept]], owner[kept].astype(np.intp)
