@@ -2,7 +2,7 @@
 
     python -m sightline collect --tables DIR --out DIR (--all | --source NAME ...)
     python -m sightline ingest  --tables DIR --out DIR
-    python -m sightline replay  --tables DIR --out DIR [--store-files]
+    python -m sightline replay  --tables DIR --out DIR [--store-file]
     python -m sightline merge   --tables DIR --out DIR
 
 Uses the active Spark configuration (spark-submit) or a local session.
@@ -28,7 +28,7 @@ def main(argv=None) -> None:
             p.add_argument("--all", action="store_true", help="run all three review sources")
             p.add_argument("--source", action="append", default=[], choices=["diningcode", "kakaomap", "navermap"])
         if name == "replay":
-            p.add_argument("--store-files", action="store_true", help="also write keyed JSON store files")
+            p.add_argument("--store-file", action="store_true", help="also write the account service's users.json")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"sightline-{args.command}").getOrCreate()
     if args.command == "collect":
@@ -36,7 +36,7 @@ def main(argv=None) -> None:
     elif args.command == "ingest":
         version = jobs.ingest(spark, args.tables, args.out)
     elif args.command == "replay":
-        version = jobs.replay_and_save(spark, args.tables, args.out, args.store_files)
+        version = jobs.replay_and_save(spark, args.tables, args.out, args.store_file)
     else:
         version = jobs.merge_exports(spark, args.tables, args.out)
     print(version)

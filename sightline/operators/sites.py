@@ -85,15 +85,13 @@ def captures(spark: SparkSession, tables_dir: str, sources, extra_columns=(), la
     """Pages of the given sources with non-null html (copies not yet removed);
     ``last_only`` keeps each place's last capture, chosen before any page moves.
 
-    Reading a page costs far more than moving it, so pages are dealt evenly over
-    the shuffle partitions first, whatever files and row groups hold them."""
+    Pages are read where they lie: the file splits of the scan spread the work,
+    down to one row group each, and no page is shuffled for it."""
     snaps = read_table(spark, tables_dir, "page_snapshots")
     pages = snaps.where(F.col("source").isin(*sources) & F.col("html").isNotNull()).select(
         *CAPTURE_COLUMNS, *extra_columns, "html"
     )
-    if last_only:
-        pages = last_captures(pages)
-    return pages.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "snapshot_id")
+    return last_captures(pages) if last_only else pages
 
 
 def last_captures(pages: DataFrame) -> DataFrame:

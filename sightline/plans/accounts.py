@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from sightline.operators import accounts as A
 from sightline.operators.materialize import write_through
 from sightline.operators.scan import Agg, prefix_scan
-from sightline.session import work_root
+from sightline.session import new_work_dir, work_root
 from sightline.sources import accounts as S
+from sightline.sources.store_file import read_store_file, write_store_file
+from sightline.sources.tables import read_table
 
 ACCOUNT_VERSIONS = "account-table"  # folder of the saved account tables
 
@@ -121,6 +123,29 @@ def account_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return states
 
 
+def save_store_file(spark: SparkSession, tables_dir: str, outcomes: DataFrame, table: DataFrame, target_dir: str) -> str:
+    """Save the account ``table`` that a replay left, with its ``outcomes``, as
+    one ``users.json`` in ``target_dir``; returns its path.
+
+    Entries stand as the service would have them: stored accounts that were never
+    deleted in their old order, then registered ones by their latest registration."""
+    entries = S.parse_store_files(read_table(spark, tables_dir, "account_store")).where(F.col("pos").isNotNull())
+    places = entries.groupBy("shard_id", F.col("key").alias("email")).agg(F.min("pos").alias("pos"))
+    stored = S.load_account_store(spark, tables_dir).select("email", "shard_id").join(places, ["email", "shard_id"])
+    registered = outcomes.where((F.col("op") == "register") & (F.col("code") == A.REGISTER_SUCCESS[0])).groupBy("email").agg(F.max("seq").alias("registered"))
+    accounts = table.join(registered, "email", "left").join(stored, "email", "left")
+    return write_store_file(accounts, [F.col("registered").asc_nulls_first(), "shard_id", "pos"], target_dir)
+
+
+def publish_account_store(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Save the accounts after the request log as the one file that the account
+    service starts from, and list its entries as read back.
+
+    The file goes to ``target_dir``, by default a new folder in the shared one."""
+    path = save_store_file(spark, tables_dir, *replay_log(spark, tables_dir), target_dir or new_work_dir(spark, "published-accounts"))
+    return read_store_file(spark, path).select("email", "position", "entry")
+
+
 SESSION_GAP_S = 30 * 60  # so long a quiet ends a session
 
 

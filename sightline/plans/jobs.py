@@ -4,12 +4,13 @@ The job functions elsewhere return DataFrames; these run them and write what
 a collection or account run leaves behind:
 
 * ``collect_and_export`` - collected reviews as one CSV file per source and
-  place (exact collector format), the combined review table as Parquet, and
-  the quarantined diningcode items;
+  captured place (exact collector format, the header alone where nothing was
+  collected), the combined review table as Parquet, and the quarantined
+  diningcode items;
 * ``ingest`` - the clean capture table (partitioned by source) and the clean
   request table, each with its rejects;
 * ``replay_and_save`` - the outcomes of the request log and the account table
-  after it, as a new version; optionally keyed JSON store files;
+  after it, as a new version; optionally the service's ``users.json``;
 * ``merge_exports`` - each kakaomap place's latest export merged with a fresh
   collection, written as a new export version beside the old files.
 
@@ -45,8 +46,8 @@ def collect_and_export(
     version = _version(out_dir)
     reviews = R.collect_reviews(spark, tables_dir, sources, all_sources)
     reviews.write.parquet(f"{version}/reviews")
-    X.write_review_files(X.render_csv_bodies(reviews), f"{version}/csv")
     chosen = set(R.sites.REVIEW_SOURCES_ORDER) if all_sources else set(sources)
+    X.write_review_files(reports.place_files(spark, tables_dir, reviews, chosen), f"{version}/csv")
     if "diningcode" in chosen:
         R.reject_malformed_diningcode_items(spark, tables_dir).write.parquet(f"{version}/rejects/diningcode")
     return version
@@ -62,16 +63,16 @@ def ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
     return version
 
 
-def replay_and_save(spark: SparkSession, tables_dir: str, out_dir: str, store_files: bool = False) -> str:
+def replay_and_save(spark: SparkSession, tables_dir: str, out_dir: str, store_file: bool = False) -> str:
     """Outcomes of the whole request log (passwords never included) and the
-    account table after it."""
+    account table after it, with ``store_file`` also as one ``users.json``."""
     version = _version(out_dir)
     outcomes, table = P.replay_log(spark, tables_dir)
     outcomes.write.parquet(f"{version}/outcomes")
     table.write.parquet(f"{version}/accounts")
-    if store_files:
-        saved = spark.read.parquet(f"{version}/accounts")
-        S.store_bodies(saved).select("store_path", "body").write.partitionBy("store_path").text(f"{version}/store")
+    if store_file:
+        saved = [spark.read.parquet(f"{version}/{name}") for name in ("outcomes", "accounts")]
+        P.save_store_file(spark, tables_dir, *saved, f"{version}/store")
     return version
 
 

@@ -34,21 +34,25 @@ def export_reviews_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.render_csv_bodies(R.collect_all_reviews(spark, tables_dir))
 
 
+def place_files(spark: SparkSession, tables_dir: str, reviews: DataFrame, sources=REVIEW_SOURCES) -> DataFrame:
+    """The CSV file of every captured place of ``sources``, from its collected
+    ``reviews``; the header alone where nothing was collected."""
+    snaps = read_table(spark, tables_dir, "page_snapshots")
+    places = snaps.where(F.col("source").isin(*sources) & F.col("html").isNotNull()).select("source", "place_id").distinct()
+    collected = X.render_csv_bodies(reviews).select("source", "place_id", "body")
+    return places.join(collected, ["source", "place_id"], "left").select(
+        "source", "place_id", X.csv_file_name(F.col("source")).alias("file_name"),
+        F.coalesce(F.col("body"), X.csv_start(F.col("source"))).alias("body"),
+    )
+
+
 def publish_review_files(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
     """Save every captured place's review file, with the header alone where
     nothing was collected, and list the saved files as read back, each with the
     place's latest earlier export and whether its text differs from that.
 
     Files go below ``target_dir``, by default a new folder in the shared one."""
-    snaps = read_table(spark, tables_dir, "page_snapshots")
-    places = (
-        snaps.where(F.col("source").isin(*REVIEW_SOURCES) & F.col("html").isNotNull()).select("source", "place_id").distinct()
-    )
-    collected = export_reviews_csv(spark, tables_dir).select("source", "place_id", "body")
-    bodies = places.join(collected, ["source", "place_id"], "left").select(
-        "source", "place_id", X.csv_file_name(F.col("source")).alias("file_name"),
-        F.coalesce(F.col("body"), X.csv_start(F.col("source"))).alias("body"),
-    )
+    bodies = place_files(spark, tables_dir, R.collect_all_reviews(spark, tables_dir))
     saved = X.write_review_files(bodies, target_dir or new_work_dir(spark, "published-reviews"))
     return saved.join(X.latest_export_digests(spark, tables_dir), ["source", "place_id"], "left").select(
         "source", "place_id", "file_name", "n_rows", "n_bytes", "last_export_id",
@@ -203,6 +207,43 @@ def display_month(date_text) -> "F.Column":
     return F.when(day.isNotNull(), F.format_string("%04d-%02d", F.year(day), F.month(day)))
 
 
+SAME_ERROR = 1e-6  # splits whose errors differ by no more are equally good
+
+
+def rating_shifts(rated: DataFrame) -> DataFrame:
+    """The day that best splits each place's ratings (source, place_id, day,
+    rating_value, none null) into an earlier and a later level; the earliest of
+    equally good ones.  Places rated on one day only have none.
+
+    The best split leaves the smallest squared error around the averages of its
+    two parts.  The error that a split removes follows from the sums of the parts,
+    so ratings are summed per day first, and a window holds one row a day."""
+    place = ["source", "place_id"]
+    days = rated.groupBy(*place, "day").agg(F.count(F.lit(1)).alias("n"), F.sum("rating_value").alias("total"))
+    whole = Window.partitionBy(*place)
+    earlier = whole.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    splits = days.select(
+        *place, "day", F.sum("n").over(earlier).alias("n_before"), F.sum("total").over(earlier).alias("before"),
+        F.sum("n").over(whole).alias("n_all"), F.sum("total").over(whole).alias("all"),
+    ).where(F.col("n_before").isNotNull())
+    n_after = F.col("n_all") - F.col("n_before")
+    off = F.col("before") - F.col("n_before") * F.col("all") / F.col("n_all")
+    splits = splits.withColumn("removed", off * off * (1 / F.col("n_before") + 1 / n_after))
+    best = splits.withColumn("most", F.max("removed").over(whole)).where(F.col("removed") >= F.col("most") - SAME_ERROR)
+    split = F.struct(
+        F.col("day").alias("shift_day"), "n_before", n_after.alias("n_after"), (F.col("before") / F.col("n_before")).alias("avg_before"),
+        ((F.col("all") - F.col("before")) / n_after).alias("avg_after"),
+    )
+    return best.groupBy(*place).agg(F.min(split).alias("split")).select(*place, "split.*")
+
+
+def place_rating_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Since when each place is rated better or worse: the day that best splits
+    its rated, dated reviews into two levels."""
+    rows = _rated(R.collect_all_reviews(spark, tables_dir)).withColumn("day", display_day(F.col("date")))
+    return rating_shifts(rows.where("rating_value IS NOT NULL AND day IS NOT NULL"))
+
+
 def reviews_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Collected reviews per source and month of their display date
     (null month for relative, yearless or empty dates)."""

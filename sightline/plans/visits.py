@@ -67,12 +67,11 @@ def place_review_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
         .where(F.col("html").isNotNull() & F.col("source").isin(*REVIEW_SOURCES))
         .select("revisit_id", "source", "captured_at", "html")
     )
-    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     key = ["source", "place_id"]
     shown = []
     for source in REVIEW_SOURCES:
         first_session = sites.captures(spark, tables_dir, [source], ["captured_at"])
-        later = again.where(F.col("source") == source).repartition(n_tasks, "revisit_id")
+        later = again.where(F.col("source") == source)
         shown.append(sites.shown_reviews(first_session, source).select(*key, "date", "content", "captured_at"))
         shown.append(sites.shown_reviews(later, source).join(places, "revisit_id").select(*key, "date", "content", "captured_at"))
     reviews = shown[0]

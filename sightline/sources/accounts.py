@@ -214,22 +214,6 @@ def store_bodies(accounts: DataFrame, n_files: int | None = None) -> DataFrame:
     return grouped.select("store_path", "n_accounts", "body")
 
 
-def write_store_files(bodies: DataFrame, target_dir: str) -> str:
-    """Write the bodies as a new store version under ``target_dir`` (one
-    folder per store file) and return the version folder.  A version is
-    complete once Spark's commit marker is present; readers take the latest
-    complete version, so an interrupted write never replaces a good one."""
-    version = f"{target_dir.rstrip('/')}/version={_version_tag()}"
-    bodies.select("store_path", "body").write.mode("errorifexists").partitionBy("store_path").text(version)
-    return version
-
-
-def _version_tag() -> str:
-    import time
-
-    return f"{time.time_ns()}"
-
-
 def write_account_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The loaded account table rendered back as keyed JSON store bodies."""
     return store_bodies(load_account_store(spark, tables_dir).select("email", "password", "username"))
@@ -313,14 +297,6 @@ def request_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def write_ingested_requests(spark: SparkSession, tables_dir: str, target_dir: str) -> str:
-    """Write the clean request table and its rejects as a new version."""
-    version = f"{target_dir.rstrip('/')}/version={_version_tag()}"
-    ingest_account_requests(spark, tables_dir).write.mode("errorifexists").parquet(f"{version}/clean")
-    request_rejects(spark, tables_dir).write.mode("errorifexists").parquet(f"{version}/rejects")
-    return version
-
-
 # The same validation stated in DuckDB SQL over the raw log (a view named
 # account_requests), used to check the Spark job independently.
 VALIDATED_REQUESTS_SQL = r"""

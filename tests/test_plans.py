@@ -33,6 +33,13 @@ def test_page_filters_reach_the_scan(spark, tables):
     assert "EqualTo(source,kakaomap)" in scans[0] and "IsNotNull(html)" in scans[0]
 
 
+def test_pages_are_not_shuffled(spark, tables):
+    d = _small_tables(tables)
+    for source in sites.REVIEW_SOURCES_ORDER:
+        plan = _plan(sites.site_items(sites.captures(spark, d, [source]), source))
+        assert "html" in plan and "Exchange" not in plan.split("MapInArrow")[-1]
+
+
 def test_reports_without_pages_do_not_read_html(spark, tables):
     d = _small_tables(tables)
     for df in (reports.capture_arrival_delays(spark, d),):
