@@ -1,8 +1,9 @@
 """Captured pages: the raw scan and the clean capture table.
 
-``ingest_page_snapshots`` is the one job that moves page HTML through a
-shuffle: it removes re-delivered copies once and writes the clean table
-partitioned by source, so later jobs can read only the source they need.
+``ingest_page_snapshots`` removes re-delivered copies, and the clean table is
+written partitioned by source, so later jobs can read only the source they need.
+Which copy stays is decided on ids and row positions: pages are large, and
+sorting or shuffling them takes memory and disk for all their HTML.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sightline.operators.materialize import write_through
 from sightline.sources.tables import PAGE_SNAPSHOTS, REVIEW_SOURCES, read_table
 
 
@@ -29,8 +31,12 @@ def _checked(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_page_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per distinct snapshot_id of a review source with a page."""
-    clean = _checked(spark, tables_dir).where(F.col("reason").isNull()).drop("reason")
-    return clean.dropDuplicates(["snapshot_id"]).select(*PAGE_SNAPSHOTS.names)
+    position = F.struct("_metadata.file_path", "_metadata.row_index").alias("position")
+    clean = _checked(spark, tables_dir).where(F.col("reason").isNull()).select(*PAGE_SNAPSHOTS.names, position)
+    copied = clean.groupBy("snapshot_id").agg(F.min("position").alias("kept"), F.count("*").alias("n")).where("n > 1")
+    # stored first: Spark then knows how few they are and leaves the pages in place
+    copied = write_through(copied.drop("n"), "copied-captures")
+    return clean.join(copied, "snapshot_id", "left").where("kept IS NULL OR kept = position").select(*PAGE_SNAPSHOTS.names)
 
 
 def snapshot_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

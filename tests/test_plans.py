@@ -10,6 +10,7 @@ from sightline.operators import sites
 from sightline.plans import accounts as P
 from sightline.plans import kakaomap as K
 from sightline.plans import reports
+from sightline.sources import snapshots
 
 
 def _plan(df) -> str:
@@ -40,6 +41,13 @@ def test_pages_are_not_shuffled(spark, tables):
         assert "html" in plan and "Exchange" not in plan.split("MapInArrow")[-1]
 
 
+def test_ingest_leaves_pages_in_place(spark, tables):
+    rows = [snapshot(i, "kakaomap", "10000001", i, f"<p>{i}</p>") for i in (1, 2, 2, 3)]
+    clean = snapshots.ingest_page_snapshots(spark, tables(page_snapshots=rows))
+    assert "hashpartitioning" not in _plan(clean)
+    assert sorted(r.html for r in clean.collect()) == ["<p>1</p>", "<p>2</p>", "<p>3</p>"]
+
+
 def test_reports_without_pages_do_not_read_html(spark, tables):
     d = _small_tables(tables)
     for df in (reports.capture_arrival_delays(spark, d),):
