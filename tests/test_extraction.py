@@ -157,3 +157,28 @@ def test_capture_choice_thresholds(spark):
     assert chosen == {"a": (2, 580, True), "b": (2, 20, False)}
     last = {r.place_id: r.snapshot_seq for r in R.choose_captures(counts, None).collect()}
     assert last == {"a": 3, "b": 2}
+
+
+def test_unused_trees_go_without_the_collector():
+    import gc
+
+    from sightline.functions import html
+
+    count = lambda: sum(isinstance(o, html.Element) for o in gc.get_objects())
+    gc.collect()
+    gc.disable()
+    try:
+        before = count()
+        html.release(html.parse("<ul><li>a</li><li>b<br></li></ul>"))
+        assert count() == before
+    finally:
+        gc.enable()
+
+
+def test_pages_of_a_batch_are_read_one_at_a_time():
+    import pyarrow as pa
+
+    from sightline.operators.extract import each_page
+
+    pages = each_page(pa.array(["<p>1</p>", None]))
+    assert iter(pages) is pages and list(pages) == ["<p>1</p>", None]
