@@ -48,6 +48,11 @@ def test_ingest_leaves_pages_in_place(spark, tables):
     assert sorted(r.html for r in clean.collect()) == ["<p>1</p>", "<p>2</p>", "<p>3</p>"]
 
 
+def test_kept_reviews_are_not_shuffled_again(spark, tables):
+    d = _small_tables(tables)
+    assert "hashpartitioning" not in _plan(K.collect_kakaomap_reviews(spark, d))
+
+
 def test_reports_without_pages_do_not_read_html(spark, tables):
     d = _small_tables(tables)
     for df in (reports.capture_arrival_delays(spark, d),):
