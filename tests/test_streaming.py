@@ -4,6 +4,7 @@ or losing rows.  Pages, emails and passwords are made up for the tests."""
 import os
 from datetime import datetime, timedelta
 
+import pytest
 from conftest import write_table
 from pages import kakaomap_page, snapshot
 
@@ -129,3 +130,27 @@ def test_ingest_stream_and_login_bursts(spark, tmp_path):
     assert {(b.email, b.window_start.replace(tzinfo=None), b.n) for b in bursts} == {
         ("burst@example.com", w, n) for w, n in expected.items() if n >= 20
     }
+
+
+@pytest.mark.parametrize("stream, written, table", [
+    (SA.stream_account_requests, "outcomes", "account_requests"),
+    (SA.stream_ingest_account_requests, "clean", "account_requests"),
+    (SA.stream_login_burst_windows, "window_counts", "account_requests"),
+    (SR.stream_kakaomap_reviews, "reviews", "page_snapshots"),
+    (SR.stream_collection_progress, "progress", "page_snapshots"),
+])
+def test_small_files_share_a_micro_batch(spark, tmp_path, stream, written, table):
+    rows = _request_rows() if table == "account_requests" else _kakao_snapshots()
+    write_table(spark, tmp_path, "account_store", [(0, "users.json", "{}", T0)])
+    for k in range(3):
+        write_table(spark, tmp_path, table, rows[k::3], f"{table}-{k}.parquet")
+    stream(spark, str(tmp_path), str(tmp_path / "work"))
+    assert len(list((tmp_path / "work" / written).glob("batch_id=*"))) == 1
+
+
+def test_login_windows_add_up_over_restarts(spark, tmp_path):
+    rows = [(i, "login", "a@example.com", "p", None, None, T0 + timedelta(seconds=i), T0) for i in range(24)]
+    for k in range(2):
+        write_table(spark, tmp_path, "account_requests", rows[12 * k : 12 * k + 12], f"account_requests-{k}.parquet")
+        bursts = SA.stream_login_burst_windows(spark, str(tmp_path), str(tmp_path / "work")).collect()
+        assert [b.n for b in bursts] == [24] * k
