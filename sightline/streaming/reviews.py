@@ -102,29 +102,29 @@ def progress_batch(pages: DataFrame, done: DataFrame, seen: DataFrame) -> tuple[
     """(progress rows, newly seen reviews) of one micro-batch, given the
     progress rows and seen reviews of earlier batches."""
     pages = pages.where(F.col("source").isin(*REVIEW_SOURCES) & F.col("html").isNotNull()).select(*PAGE_COLUMNS)
-    pages = pages.dropDuplicates(["snapshot_id"])
-    ids = pages.select("snapshot_id")
-    pages = pages.join(done.select("snapshot_id").join(ids, "snapshot_id", "left_semi"), "snapshot_id", "left_anti")
-    places = pages.select("source", "place_id").distinct()
-    done = done.join(places, ["source", "place_id"], "left_semi")
-    seen = seen.join(places, ["source", "place_id"], "left_semi")
     frames = [
         sites.site_items(pages.where(F.col("source") == s), s).select(
             "snapshot_id", "source", "place_id", "snapshot_seq", "loaded_at", "n_items", "item_pos", "date", "content"
         )
         for s in REVIEW_SOURCES
     ]
-    # read by two branches (capture counts and first sightings): parse once
+    # read by several branches: parse once, where the pages lie.  Copies of a
+    # capture change neither its count nor the first sighting of a review, and
+    # the reviews of captures done earlier have been seen
     items = write_through(frames[0].unionByName(frames[1]).unionByName(frames[2]), "progress-items")
-    caps = items.groupBy("snapshot_id", "source", "place_id", "snapshot_seq", "loaded_at").agg(
-        F.max("n_items").cast("int").alias("n_items")
-    )
+    places = write_through(items.select("source", "place_id").distinct(), "progress-places")
+    done = done.join(places, ["source", "place_id"], "left_semi")
+    seen = seen.join(places, ["source", "place_id"], "left_semi")
+    capture = F.struct("source", "place_id", "snapshot_seq", "loaded_at", F.col("n_items").cast("int").alias("n_items"))
+    caps = items.groupBy("snapshot_id").agg(F.min(capture).alias("capture")).select("snapshot_id", "capture.*")
+    caps = caps.join(done.select("snapshot_id"), "snapshot_id", "left_anti")
     keys = ["source", "place_id", "date", "content"]
     reviews = items.where(F.col("item_pos").isNotNull() & (F.col("content") != ""))
     first = reviews.groupBy(*keys).agg(F.min(F.struct("loaded_at", "snapshot_seq", "snapshot_id")).alias("f"))
     # reviews without a date count as seen too, so nulls have to match
     known = seen.select(*[F.col(k).alias(f"seen_{k}") for k in keys])
     new = first.join(known, reduce(and_, [F.col(k).eqNullSafe(F.col(f"seen_{k}")) for k in keys]), "left_anti")
+    new = write_through(new, "progress-new")  # counted here, and kept as seen by the caller
     n_new = new.groupBy(F.col("f.snapshot_id").alias("snapshot_id")).agg(F.count(F.lit(1)).cast("int").alias("n_new"))
     caps = caps.join(n_new, "snapshot_id", "left").withColumn("n_new", F.coalesce("n_new", F.lit(0)))
     carried = done.groupBy("source", "place_id").agg(F.max("running_total").alias("carried"))
