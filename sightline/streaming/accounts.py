@@ -163,7 +163,7 @@ def stream_ingest_account_requests(spark: SparkSession, tables_dir: str, work_di
     clean_root, rejects_root = f"{root}/clean", f"{root}/rejects"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        checked = S.validate_requests(batch)
+        checked = S.validate_requests(write_through(batch, "request-batch"))  # read twice below
         write_batch(checked.where("valid").select(*S.REQUEST_COLUMNS), clean_root, batch_id)
         write_batch(
             checked.where(~F.col("valid")).select("seq", "op", F.col("raw_email").alias("email"), "reason", "sent_at", "loaded_at"),
