@@ -26,32 +26,35 @@ EDIT = [*PLACE, "date", "old_rating", "old_content", "new_rating", "new_content"
 
 
 def visited_reviews(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(items of first visits, items of return captures): the reviews that
-    collectors would take from every capture, with ``visit`` naming the capture.
-
-    The last item of a page that breaks off may be cut short and is left out.
-    Pages are read where they lie; only items are written and join."""
-    pages = None
-    for table, key in (("page_snapshots", "snapshot_id"), ("page_revisits", "revisit_id"), ("page_rechecks", "recheck_id")):
-        seq = F.col("snapshot_seq") if table == "page_snapshots" else F.lit(None).cast("long").alias("snapshot_seq")
-        rows = read_table(spark, tables_dir, table).where(F.col("html").isNotNull() & F.col("source").isin(*REVIEW_SOURCES))
-        visit = F.struct(F.lit(table).alias("table"), F.col(key).alias("id")).alias("visit")
-        rows = rows.select(visit, *PLACE, seq, "captured_at", F.col("html").contains("</html>").alias("whole"), "html")
-        pages = rows if pages is None else pages.unionByName(rows)
+    """(reviews of first visits, items of return captures): the reviews that
+    collectors would take from every capture.  First visits show most reviews
+    many times: each is kept once, with ``rank``, where it stood first, and
+    ``last_shown``.  Items of return captures have ``visit`` naming the capture."""
+    first = shown_items(spark, tables_dir, "page_snapshots", F.struct("snapshot_seq").alias("visit"))
+    rank = F.struct("visit.snapshot_seq", "item_pos")
+    first = first.groupBy(*PLACE, "date", "rating", "content").agg(F.min(rank).alias("rank"), F.max("captured_at").alias("last_shown"))
+    visit = lambda table, key: F.struct(F.lit(table).alias("table"), F.col(key).alias("id")).alias("visit")
+    places = attribute_page_revisits(spark, tables_dir).where("place_id IS NOT NULL").select(F.col("revisit_id").alias("id"), "place_id")
+    revisits = shown_items(spark, tables_dir, "page_revisits", visit("page_revisits", "revisit_id")).drop("place_id")
+    revisits = revisits.withColumn("id", F.col("visit.id")).join(places, "id").drop("id")
+    later = revisits.unionByName(shown_items(spark, tables_dir, "page_rechecks", visit("page_rechecks", "recheck_id")))
+    return write_through(first, "first-reviews"), write_through(later.drop("item_pos").distinct(), "return-reviews")
+
+
+def shown_items(spark: SparkSession, tables_dir: str, table: str, visit: Column) -> DataFrame:
+    """Items that collectors would take from the pages of ``table``, read where
+    they lie.  The last item of a page that breaks off may be cut short and is left out."""
+    pages = read_table(spark, tables_dir, table).where(F.col("html").isNotNull() & F.col("source").isin(*REVIEW_SOURCES))
+    pages = pages.select(visit, *PLACE, "captured_at", F.col("html").contains("</html>").alias("whole"), "html")
     items = None
     for source in REVIEW_SOURCES:
         shown = sites.shown_reviews(pages.where(F.col("source") == source), source)
         if source == "diningcode":
             shown = shown.withColumn("rating", python_float_repr(F.col("rating")))
         shown = shown.where(F.col("whole") | (F.col("item_pos") < F.col("n_items") - 1))
-        shown = shown.select("visit", *PLACE, "snapshot_seq", "captured_at", "item_pos", "date", "rating", "content")
+        shown = shown.select("visit", *PLACE, "captured_at", "item_pos", "date", "rating", "content")
         items = shown if items is None else items.unionByName(shown)
-    items = write_through(items, "visited-reviews")
-    table = F.col("visit.table")
-    places = attribute_page_revisits(spark, tables_dir).where("place_id IS NOT NULL").select(F.col("revisit_id").alias("id"), "place_id")
-    revisits = items.where(table == "page_revisits").drop("place_id").withColumn("id", F.col("visit.id")).join(places, "id").drop("id")
-    later = revisits.unionByName(items.where(table == "page_rechecks")).drop("snapshot_seq", "item_pos")
-    return items.where(table == "page_snapshots"), write_through(later.distinct(), "return-reviews")
+    return items
 
 
 def agree(x: str, y: str) -> Column:
@@ -64,16 +67,22 @@ def similar_reviews(old: DataFrame, new: DataFrame) -> DataFrame:
     similarity of 1/2 or more.  Such sets of n and m words share one of the
     first n // 2 + 1 and m // 2 + 1 words in any common order, here the longest
     first, so only reviews with a rarer word in common meet."""
-    by_length = F.array_sort(F.transform(F.array_distinct(words_of(F.col("content"))), lambda w: F.struct((-F.length(w)).alias("rank"), w.alias("word"))))
+    def by_length_of(name: str) -> Column:
+        words = F.array_distinct(words_of(F.col(f"{name}.content")))
+        return F.array_sort(F.transform(words, lambda w: F.struct((-F.length(w)).alias("rank"), w.alias("word"))))
 
     def side(reviews: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-        words = reviews.select(*PLACE, "date", F.struct("content", "rating").alias(name), F.transform(by_length, lambda w: w["word"]).alias(f"{name}_words"))
+        numbered = reviews.select(F.monotonically_increasing_id().alias(f"{name}_id"), *PLACE, "date", F.struct("content", "rating").alias(name))
+        words = write_through(numbered.withColumn(f"{name}_words", F.transform(by_length_of(name), lambda w: w["word"])), f"{name}-words")
         first = F.slice(f"{name}_words", F.lit(1), F.floor(F.size(f"{name}_words") / 2).cast("int") + 1)
-        return words, words.select(*PLACE, "date", name, F.explode(first).alias("word"))
+        meeting = F.explode(F.transform(first, lambda w: F.xxhash64(*PLACE, "date", w))).alias("meeting")
+        return words, words.select(f"{name}_id", meeting)
 
+    # reviews meet by number, and at a hash of place, date and word; texts join
+    # the pairs only afterwards, when place and date are compared themselves
     (old_words, old_index), (new_words, new_index) = side(old, "old"), side(new, "new")
-    pairs = old_index.join(new_index, [*PLACE, "date", "word"]).drop("word").distinct()
-    pairs = pairs.join(old_words, [*PLACE, "date", "old"]).join(new_words, [*PLACE, "date", "new"])
+    pairs = old_index.join(new_index, "meeting").drop("meeting").distinct()
+    pairs = pairs.join(old_words, "old_id").join(new_words, ["new_id", *PLACE, "date"])
     shared = F.size(F.array_intersect("old_words", "new_words"))
     every = F.size(F.array_union("old_words", "new_words"))
     return pairs.where(2 * shared >= every).select(
@@ -98,7 +107,9 @@ def pair_up(candidates: pd.DataFrame) -> pd.DataFrame:
 def edits_by_visit(first: DataFrame, later: DataFrame) -> DataFrame:
     """The edited reviews that each return capture shows against the first
     visit: ``visit``, ``captured_at`` and the columns of EDIT."""
-    old = write_through(first.select(*PLACE, "date", "rating", "content").distinct(), "first-reviews")
+    # only reviews of places and dates that return captures show can have changed there
+    dates = write_through(later.select(*PLACE, "date").distinct(), "return-dates")
+    old = write_through(first.select(*PLACE, "date", "rating", "content").join(dates, [*PLACE, "date"], "left_semi"), "first-reviews")
     known = old.withColumnRenamed("rating", "old_rating")
     key = [*PLACE, "date", "content"]
     same = [later[c] == known[c] for c in key]
@@ -127,7 +138,7 @@ def removed_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     It counts as removed if that holds for a capture after the last showing it."""
     first, later = visited_reviews(spark, tables_dir)
     review = [*PLACE, "date", "content"]
-    ranked = first.groupBy(*review).agg(F.min(F.struct("snapshot_seq", "item_pos")).alias("rank"), F.max("captured_at").alias("last_shown"))
+    ranked = first.groupBy(*review).agg(F.min("rank").alias("rank"), F.max("last_shown").alias("last_shown"))
     ranked = write_through(ranked, "ranked-reviews")
     held = later.select("visit", "captured_at", *review).distinct().join(ranked.drop("last_shown"), review)
     edited = edits_by_visit(first, later).select("captured_at", *PLACE, "date", F.col("old_content").alias("content"))

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 from pages import kakaomap_page, snapshot
 
-from sightline.plans.edits import removed_reviews, review_edits_between_visits
+from sightline.plans.edits import removed_reviews, review_edits_between_visits, visited_reviews
 
 T0 = datetime(2026, 2, 1)
 PLACES = ["10000001", "10000002"]
@@ -98,3 +98,11 @@ def test_equals_plain_comparison(spark, tables, seed):
     rows = review_edits_between_visits(spark, folder).collect()
     assert {tuple(r)[1:-1]: r.first_seen for r in rows} == edits and len(rows) == len(edits)
     assert sorted(tuple(r)[1:] for r in removed_reviews(spark, folder).collect()) == sorted(removed)
+
+
+def test_first_visits_keep_each_review_once(spark, tables):
+    first, later = visits(3)
+    folder = tables(page_snapshots=first, page_rechecks=later, page_revisits=[], places=[])
+    reviews = visited_reviews(spark, folder)[0].select("place_id", "date", "rating", "content").collect()
+    assert {tuple(r) for r in reviews} == {(row[2], date, rating, text) for row in first for rating, date, text in items(row[6])}
+    assert len(reviews) == len(set(reviews))
