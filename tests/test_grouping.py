@@ -98,3 +98,15 @@ def test_rating_model_beats_the_mean_on_held_out_reviews(spark):
     err = pred.agg(F.avg(F.pow(F.col("p") - F.col("label"), 2))).first()[0]
     base = test.agg(F.avg(F.pow(F.lit(mean) - F.col("label"), 2))).first()[0]
     assert err < 0.5 * base
+
+
+def test_unlike_sets_sharing_rare_words_are_no_candidates(spark):
+    """Texts that meet by a rare word and agree in length, but in little else, part before any pair is stored."""
+    rng = random.Random(5)
+    texts = [["rare", *rng.sample([f"w{i}" for i in range(400)], 19)] for _ in range(60)]
+    texts.append([*texts[0][:19], "other"])
+    words = spark.createDataFrame([(i, len(t), w) for i, t in enumerate(texts) for w in t], "id long, n int, token string")
+    sets = words.groupBy("id", "n").agg(SIM.set_mark(F.col("token")).alias("mark"))
+    met = sets.select("*", F.lit("rare").alias("token"), F.lit(0).alias("pos"), F.lit(1).alias("size_class"))
+    pairs = met.alias("a").join(met.alias("b"), SIM.may_match("id")).select("a.id", F.col("b.id").alias("other"))
+    assert [tuple(r) for r in pairs.collect()] == [(0, 60)]
