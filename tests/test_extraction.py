@@ -53,6 +53,20 @@ def test_fast_reader_on_random_markup():
         assert _tree(H.parse(markup)) == _tree(H.parse_with_stdlib(markup)), markup
 
 
+def test_fast_reader_on_tags_that_hold_markup():
+    rng = random.Random(11)
+    parts = ['<a title="x>y">', "<a title='<b>'>", "</a>", "<script>if (a<b) {}</script>", "<!-- <p> -->", "5 < 6", "<br/>", "<p>", "</p>", "x"]
+    for _ in range(300):
+        markup = "".join(rng.choice(parts) for _ in range(rng.randint(0, 12)))
+        assert _tree(H.parse(markup)) == _tree(H.parse_with_stdlib(markup)), markup
+
+
+def test_tags_written_alike_are_read_once():
+    H._whole_tag.cache_clear()
+    assert len(H.parse('<li class="a">x</li>' * 100).children) == 100
+    assert H._whole_tag.cache_info().misses == 2
+
+
 def test_selectors_scope_and_child():
     doc = H.parse('<ul class="list_review"><li>a<ul><li>nested</li></ul></li></ul><ul><li>other</li></ul>')
     items = H.Selector("ul.list_review > li").select(doc)
