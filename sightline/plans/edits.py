@@ -10,7 +10,6 @@ at most once.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +22,7 @@ from sightline.sources.tables import REVIEW_SOURCES, read_table
 
 PLACE = ["source", "place_id"]
 EDIT = [*PLACE, "date", "old_rating", "old_content", "new_rating", "new_content"]
+REVIEW_PAIR = ["old_content", "old_rating", "new_content", "new_rating"]
 
 
 def visited_reviews(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -31,7 +31,9 @@ def visited_reviews(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Da
     many times: each is kept once, with ``rank``, where it stood first, and
     ``last_shown``.  Items of return captures have ``visit`` naming the capture."""
     first = shown_items(spark, tables_dir, "page_snapshots", F.struct("snapshot_seq").alias("visit"))
-    rank = F.struct("visit.snapshot_seq", "item_pos")
+    # one number, captures first: unlike structs, numbers are aggregated without sorting all texts
+    capture = F.coalesce("visit.snapshot_seq", F.lit(-(1 << 63))).cast("decimal(19,0)")
+    rank = capture * F.lit(1 << 31).cast("decimal(10,0)") + F.col("item_pos")
     first = first.groupBy(*PLACE, "date", "rating", "content").agg(F.min(rank).alias("rank"), F.max("captured_at").alias("last_shown"))
     visit = lambda table, key: F.struct(F.lit(table).alias("table"), F.col(key).alias("id")).alias("visit")
     places = attribute_page_revisits(spark, tables_dir).where("place_id IS NOT NULL").select(F.col("revisit_id").alias("id"), "place_id")
@@ -91,17 +93,22 @@ def similar_reviews(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def pair_up(candidates: pd.DataFrame) -> pd.DataFrame:
-    """The pairs of one page and date, most alike first, each review once."""
-    kept, old, new = [], set(), set()
-    order = ["old_content", "old_rating", "new_content", "new_rating"]
-    rows = zip(-candidates["likeness"], *(candidates[c] for c in order), range(len(candidates)), strict=True)
-    for _, old_content, old_rating, new_content, new_rating, row in sorted(rows):
-        if (old_content, old_rating) not in old and (new_content, new_rating) not in new:
-            old.add((old_content, old_rating))
-            new.add((new_content, new_rating))
-            kept.append(row)
-    return candidates.iloc[kept]
+def pair_up(candidates: DataFrame) -> DataFrame:
+    """The pairs of each page and date, most alike first, each review once."""
+    page = ["visit", "date"]
+    rest = [c for c in candidates.columns if c not in (*page, *REVIEW_PAIR, "likeness")]
+    best_first = F.array_sort(F.collect_list(F.struct((-F.col("likeness")).alias("order"), *REVIEW_PAIR, *rest)))
+
+    def taken(pair: Column, other: Column) -> Column:
+        same = lambda side: (pair[f"{side}_content"] == other[f"{side}_content"]) & (pair[f"{side}_rating"] == other[f"{side}_rating"])
+        return same("old") | same("new")
+
+    def keep(kept: Column, pair: Column) -> Column:
+        return F.when(F.exists(kept, lambda other: taken(pair, other)), kept).otherwise(F.concat(kept, F.array(pair)))
+
+    pages = candidates.groupBy(*page).agg(best_first.alias("pairs"))
+    none = F.slice("pairs", 1, 0)
+    return pages.select(*page, F.inline(F.aggregate("pairs", none, keep))).select(*[c for c in candidates.columns if c != "likeness"])
 
 
 def edits_by_visit(first: DataFrame, later: DataFrame) -> DataFrame:
@@ -121,7 +128,7 @@ def edits_by_visit(first: DataFrame, later: DataFrame) -> DataFrame:
     shown = later.select("visit", "date", F.col("content").alias("old_content"), "rating").alias("shown")
     on = [candidates[c] == F.col(f"shown.{c}") for c in ("visit", "date", "old_content")]
     free = candidates.join(shown, [*on, agree("old_rating", "shown.rating")], "left_anti").select("visit", "captured_at", *EDIT, "likeness")
-    return free.groupBy("visit", "date").applyInPandas(pair_up, free.schema).drop("likeness")
+    return pair_up(free)
 
 
 def review_edits_between_visits(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 from pages import kakaomap_page, snapshot
 
-from sightline.plans.edits import removed_reviews, review_edits_between_visits, visited_reviews
+from sightline.plans.edits import pair_up, removed_reviews, review_edits_between_visits, visited_reviews
 
 T0 = datetime(2026, 2, 1)
 PLACES = ["10000001", "10000002"]
@@ -106,3 +106,27 @@ def test_first_visits_keep_each_review_once(spark, tables):
     reviews = visited_reviews(spark, folder)[0].select("place_id", "date", "rating", "content").collect()
     assert {tuple(r) for r in reviews} == {(row[2], date, rating, text) for row in first for rating, date, text in items(row[6])}
     assert len(reviews) == len(set(reviews))
+
+
+def test_first_places_are_numbers_in_page_order(spark, tables):
+    """Spark sorts all texts to aggregate a struct, but not for a number."""
+    first, later = visits(4)
+    folder = tables(page_snapshots=first, page_rechecks=later, page_revisits=[], places=[])
+    reviews = visited_reviews(spark, folder)[0]
+    assert reviews.schema["rank"].dataType.typeName() == "decimal"
+    stood = {}
+    for row in first:
+        for pos, review in enumerate(items(row[6])):
+            stood[row[2], *review] = min(stood.get((row[2], *review), (row[3], pos)), (row[3], pos))
+    ranked = [(r.rank, stood[r.place_id, r.rating, r.date, r.content]) for r in reviews.collect()]
+    assert [place for _, place in sorted(ranked)] == sorted(stood.values())
+
+
+def test_each_review_is_in_one_pair_of_a_page(spark):
+    columns = "visit string, date string, old_rating string, old_content string, new_rating string, new_content string, likeness double"
+    candidates = [
+        ("v1", "d1", "5.0", "a", "5.0", "x", 0.6), ("v1", "d1", "5.0", "a", "5.0", "y", 0.9), ("v1", "d1", "5.0", "b", "5.0", "y", 0.8),
+        ("v1", "d1", "5.0", "b", "5.0", "x", 0.5), ("v1", "d1", "1.0", "a", "5.0", "z", 0.5), ("v2", "d1", "5.0", "a", "5.0", "x", 0.6),
+    ]
+    pairs = pair_up(spark.createDataFrame(candidates, columns)).select("visit", "old_rating", "old_content", "new_content")
+    assert sorted(tuple(r) for r in pairs.collect()) == [("v1", "1.0", "a", "z"), ("v1", "5.0", "a", "y"), ("v1", "5.0", "b", "x"), ("v2", "5.0", "a", "x")]
