@@ -196,3 +196,22 @@ def test_pages_of_a_batch_are_read_one_at_a_time():
 
     pages = each_page(pa.array(["<p>1</p>", None]))
     assert iter(pages) is pages and list(pages) == ["<p>1</p>", None]
+
+
+def test_reading_a_page_makes_no_object_per_element():
+    import gc
+
+    from sightline.operators.extract import _Compiled
+    from sightline.operators.sites import KAKAOMAP
+
+    reader = _Compiled(KAKAOMAP)
+    markup = '<ul class="list_review">' + '<li><span class="txt_date">a</span><p class="desc_review">b</p></li>' * 500 + "</ul>"
+    gc.collect()
+    gc.disable()
+    try:
+        before = len(gc.get_objects())
+        opened = reader.page(markup)
+        assert len(gc.get_objects()) - before < 100
+    finally:
+        gc.enable()
+    assert len(opened.select(reader.item)) == 500
