@@ -121,3 +121,10 @@ def test_prefix_scan_across_blocks_matches_window(spark):
     )
     cols = ["k", "seq", "s", "mx", "mn", "last"]
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
+
+
+def test_first_sighting_without_a_capture_number(spark):
+    rows = [("p", None, 2, "5.0", "d", "x"), ("p", 1, 3, "2.0", "d", "x"), ("q", -7, 1, None, "d", "x"), ("q", -7, 1, "3.0", "d", "x")]
+    first = C.first_sightings(spark.createDataFrame(rows, ITEMS)).collect()
+    got = {(r.place_id, r.rating, r.snapshot_seq, r.item_pos, r.n_sightings) for r in first}
+    assert got == {("p", "5.0", None, 2, 2), ("q", None, -7, 1, 2)}

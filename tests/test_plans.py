@@ -6,7 +6,7 @@ import re
 
 from pages import kakaomap_page, snapshot
 
-from sightline.operators import sites
+from sightline.operators import collection, sites
 from sightline.plans import accounts as P
 from sightline.plans import kakaomap as K
 from sightline.plans import reports
@@ -89,3 +89,9 @@ def test_top_list_limits_before_shuffle(spark, tables):
     d = _small_tables(tables)
     plan = _plan(reports.top_rated_places(spark, d))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_sightings_are_put_together_without_sorting_their_texts(spark):
+    items = spark.createDataFrame([("p", 1, 0, "5.0", "d", "x")], "place_id string, snapshot_seq long, item_pos int, rating string, date string, content string")
+    before_any_shuffle = _plan(collection.first_sightings(items)).split("Exchange")[-1]
+    assert "HashAggregate" in before_any_shuffle and "Sort" not in before_any_shuffle
