@@ -9,7 +9,7 @@ from pages import kakaomap_page, snapshot
 from sightline.operators import collection, sites
 from sightline.plans import accounts as P
 from sightline.plans import kakaomap as K
-from sightline.plans import reports
+from sightline.plans import reports, reviews
 from sightline.sources import snapshots
 
 
@@ -95,3 +95,12 @@ def test_sightings_are_put_together_without_sorting_their_texts(spark):
     items = spark.createDataFrame([("p", 1, 0, "5.0", "d", "x")], "place_id string, snapshot_seq long, item_pos int, rating string, date string, content string")
     before_any_shuffle = _plan(collection.first_sightings(items)).split("Exchange")[-1]
     assert "HashAggregate" in before_any_shuffle and "Sort" not in before_any_shuffle
+
+
+def test_pages_are_read_once_for_all_sources(spark, tables, monkeypatch):
+    d = _small_tables(tables)
+    read = []
+    captures = sites.captures
+    monkeypatch.setattr(sites, "captures", lambda spark, d, sources, *more: read.append(list(sources)) or captures(spark, d, sources, *more))
+    assert {r.source for r in reviews.collect_all_reviews(spark, d).collect()} <= set(sites.REVIEW_SOURCES_ORDER)
+    assert read == [list(sites.REVIEW_SOURCES_ORDER)]
